@@ -82,3 +82,13 @@ def store_root(spark: SparkSession, tables_dir: str | None = None) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+
+    A reliable checkpoint survives the loss of the executors that computed it,
+    unlike a local one.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
