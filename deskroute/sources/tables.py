@@ -55,12 +55,18 @@ def blank_as_null(column: str) -> Column:
     return F.nullif(F.col(column), F.lit("")).alias(column)
 
 
-def with_declared_schema(name: str, df: DataFrame, declared: T.StructType) -> DataFrame:
+def with_declared_schema(
+    name: str, df: DataFrame, declared: T.StructType, blanks_as_null: bool = True
+) -> DataFrame:
     """Select the declared columns in order, cast to their declared types."""
     check_schema(name, df.schema, declared)
     cols = []
     for f in declared.fields:
-        if f.name in schemas.BLANK_AS_NULL_COLUMNS and isinstance(f.dataType, T.StringType):
+        if (
+            blanks_as_null
+            and f.name in schemas.BLANK_AS_NULL_COLUMNS
+            and isinstance(f.dataType, T.StringType)
+        ):
             cols.append(blank_as_null(f.name))
         elif df.schema[f.name].dataType == f.dataType:
             cols.append(F.col(f.name))
@@ -69,11 +75,16 @@ def with_declared_schema(name: str, df: DataFrame, declared: T.StructType) -> Da
     return df.select(*cols)
 
 
-def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one desk table with its declared schema."""
+def load_table(
+    spark: SparkSession, tables_dir: str, name: str, blanks_as_null: bool = True
+) -> DataFrame:
+    """Read one desk table with its declared schema.
+
+    With ``blanks_as_null=False`` text comes back exactly as stored.
+    """
     declared = schemas.DESK_TABLES[name]
     df = spark.read.parquet(table_path(tables_dir, name))
-    return with_declared_schema(name, df, declared)
+    return with_declared_schema(name, df, declared, blanks_as_null)
 
 
 def scan_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
