@@ -12,9 +12,10 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(values: pd.Series) -> pd.Series:
     """Unicode NFC (composed) form; nulls stay null."""
     return values.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else None)

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskroute.operators.queue import ts
+from deskroute.functions.clock import ts
 from deskroute.schemas import ASSIGNED, FINISHED, PENDING
 
 LEDGER_COLUMNS = ("request_id", "agent_id", "state_id", "assigned_at")

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskroute.functions.clock import micros_between
 from deskroute.schemas import ASSIGNED
 
 
@@ -52,9 +53,7 @@ def agent_daily_throughput(completions: DataFrame) -> DataFrame:
 def handling_time_by_agent(reduced: DataFrame, completions: DataFrame) -> DataFrame:
     """Per agent: requests active at the snapshot that later finished, and mean handling time."""
     finishes = first_finishes(completions).select("request_id", "finished_at")
-    micros = F.unix_micros(F.col("finished_at").cast("timestamp")) - F.unix_micros(
-        F.col("assigned_at").cast("timestamp")
-    )
+    micros = micros_between(F.col("assigned_at"), F.col("finished_at"))
     return (
         reduced.filter((F.col("state_id") == ASSIGNED) & F.col("assigned_at").isNotNull())
         .join(finishes, "request_id", "inner")

@@ -7,16 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskroute.functions.clock import micros_between, seconds_between, ts
 from deskroute.functions.ledger import requests_in_state
 from deskroute.operators.matching import rank_queue
 from deskroute.schemas import PENDING
 
 
-def ts(value: dt.datetime) -> F.Column:
-    """A timestamp-without-zone literal."""
-    return F.lit(value).cast("timestamp_ntz")
-
-
 def filter_by_state(ledger: DataFrame, state: int) -> DataFrame:
     """Ledger rows in ``state`` exactly as stored, repeats kept."""
     return ledger.filter(F.col("state_id") == F.lit(state))
@@ -28,12 +24,6 @@ def pending_requests(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     return requests.select("request_id", "registered_at").join(pending, "request_id", "left_semi")
 
 
-def seconds_between(start: F.Column, end: F.Column) -> F.Column:
-    """Whole seconds from ``start`` to ``end``, rounded down."""
-    micros = F.unix_micros(end.cast("timestamp")) - F.unix_micros(start.cast("timestamp"))
-    return F.floor(micros / F.lit(1_000_000)).cast("long")
-
-
 def overdue_requests(
     ledger: DataFrame, requests: DataFrame, as_of: dt.datetime, wait_minutes: int
 ) -> DataFrame:
@@ -91,9 +81,7 @@ AGE_BUCKETS = (
 
 def backlog_aging(ledger: DataFrame, requests: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Pending requests bucketed by age at ``as_of`` (lower bounds inclusive)."""
-    age = F.unix_micros(ts(as_of).cast("timestamp")) - F.unix_micros(
-        F.col("registered_at").cast("timestamp")
-    )
+    age = micros_between(F.col("registered_at"), ts(as_of))
     bucket = None
     for label, lower in reversed(AGE_BUCKETS):
         cond = age >= F.lit(lower * 1_000_000)

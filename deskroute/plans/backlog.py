@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskroute.functions.clock import seconds_between, ts
 from deskroute.functions.ledger import reduce_ledger
 from deskroute.functions.params import read_parameters, WAIT_MINUTES
 from deskroute.operators import queue as ops
@@ -75,7 +76,7 @@ def pending_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stale_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active requests assigned more than a week before the snapshot."""
     d = desk(spark, tables_dir)
-    as_of = ops.ts(SNAPSHOT_AS_OF)
+    as_of = ts(SNAPSHOT_AS_OF)
     reduced = reduce_ledger(d.ledger)
     return reduced.filter(
         (F.col("state_id") == ASSIGNED)
@@ -84,7 +85,7 @@ def stale_assignments(spark: SparkSession, tables_dir: str) -> DataFrame:
         "request_id",
         "agent_id",
         "assigned_at",
-        F.floor(ops.seconds_between(F.col("assigned_at"), as_of) / F.lit(86_400))
+        F.floor(seconds_between(F.col("assigned_at"), as_of) / F.lit(86_400))
         .cast("long")
         .alias("days_open"),
     )

@@ -31,7 +31,7 @@ from deskroute.functions.ledger import reduce_ledger, requests_in_state
 from deskroute.functions.params import read_cap_and_wait
 from deskroute.operators.assignment import apply_assignments
 from deskroute.operators.matching import assign_in_order, rank_queue
-from deskroute.operators.queue import ts
+from deskroute.functions.clock import ts
 from deskroute.operators.workload import agent_load
 from deskroute.plans.common import SNAPSHOT_AS_OF, desk, run_id, store_for
 from deskroute.schemas import LEDGER, PENDING

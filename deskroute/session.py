@@ -9,6 +9,7 @@ elsewhere).
 from __future__ import annotations
 
 import hashlib
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -50,20 +51,29 @@ def build_session(
     return spark
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, registered with the context."""
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
-    if sc.getCheckpointDir() is None:
-        if not configured:
+    if not configured:
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; desk jobs need a shared folder "
                 "for lineage cuts and published tables"
             )
+        # A single-machine session has no shared storage to name: give it a
+        # fresh folder of its own, the same one for the whole application.
+        if sc.applicationId not in _LOCAL_ROOTS:
+            _LOCAL_ROOTS[sc.applicationId] = tempfile.mkdtemp(prefix="deskroute-checkpoints-")
+        configured = _LOCAL_ROOTS[sc.applicationId]
+    if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(configured)
-    return (configured or sc.getCheckpointDir()).rstrip("/")
+    return configured.rstrip("/")
 
 
 def store_root(spark: SparkSession, tables_dir: str | None = None) -> str:

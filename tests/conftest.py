@@ -28,10 +28,6 @@ def spark():
         shuffle_partitions=8,
         extra_conf={"spark.driver.memory": "4g"},
     )
-    if session.sparkContext.getCheckpointDir() is None and not session.conf.get(
-        "spark.checkpoint.dir", None
-    ):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     session.conf.set("spark.deskroute.store.dir", f"{scratch}/store")
     session.sparkContext.setLogLevel("ERROR")
     yield session
