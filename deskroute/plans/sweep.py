@@ -248,14 +248,6 @@ def publish_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.ledger
 
 
-def run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Past runs of the sweep job over these tables, newest last, empty runs included."""
-    d = desk(spark, tables_dir)
-    store = store_for(spark, tables_dir, "run_history")
-    run_sweep(spark, d, store, SNAPSHOT_AS_OF)
-    return store.read_all("runs", RUNS)
-
-
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run one backlog sweep.")
     parser.add_argument("--tables", required=True, help="folder with the desk tables")
