@@ -18,40 +18,40 @@ however large the cap is.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskroute.functions.ranking import with_global_position
+from deskroute.functions.ranking import Ranked, global_positions, with_global_position
 from deskroute.schemas import ASSIGNED, PENDING
+from deskroute.session import cut_lineage
 
 
 def fill_level(loads: DataFrame, cap: int, demand: int) -> int:
     """Lowest level ``w <= cap`` with ``sum(max(0, w - load)) >= demand``, else ``cap``.
 
-    The histogram has one row per distinct load below the cap, which is at most
-    ``sqrt(2 * active requests) + 1`` rows, so the running sums over it are
-    cheap; only one number comes back to the driver.
+    Only the histogram of loads below the cap comes to the driver: one row per
+    distinct load, and ``d`` distinct loads need at least ``d * (d - 1) / 2``
+    active requests, so it has at most ``min(cap, sqrt(2 * active) + 1)`` rows.
     """
     if demand <= 0 or cap <= 0:
         return 0
-    hist = (
-        loads.filter(F.col("load") < cap)
+    hist = sorted(
+        (r[0], r[1])
+        for r in loads.filter(F.col("load") < cap)
         .groupBy("load")
-        .agg(F.count(F.lit(1)).alias("agents"))
+        .agg(F.count(F.lit(1)))
+        .collect()
     )
-    upto = Window.orderBy("load").rowsBetween(Window.unboundedPreceding, 0)
-    nxt = Window.orderBy("load")
-    seg = hist.select(
-        "load",
-        F.sum("agents").over(upto).alias("c"),
-        F.sum(F.col("agents") * F.col("load")).over(upto).alias("s"),
-        F.coalesce(F.lead("load").over(nxt), F.lit(cap)).alias("upper"),
-    )
-    # Within (load, upper] the slots below level L number c * L - s.
-    level = F.ceil((F.lit(demand) + F.col("s")) / F.col("c")).cast("long")
-    row = seg.select(F.min(F.when(level <= F.col("upper"), level)).alias("w")).first()
-    w = row["w"] if row is not None else None
-    return int(cap if w is None else min(w, cap))
+    agents = weighted = 0
+    for i, (load, count) in enumerate(hist):
+        agents += count
+        weighted += count * load
+        upper = hist[i + 1][0] if i + 1 < len(hist) else cap
+        # Within (load, upper] the slots below level L number agents * L - weighted.
+        level = -(-(demand + weighted) // agents)
+        if level <= upper:
+            return int(min(level, cap))
+    return int(cap)
 
 
 def free_slots(loads: DataFrame, cap: int, demand: int | None = None) -> DataFrame:
@@ -69,7 +69,7 @@ def queue_order() -> list:
 
 
 def assign_in_order(
-    queue: DataFrame, loads: DataFrame, cap: int, demand: int | None = None
+    queue: DataFrame | Ranked, loads: DataFrame, cap: int, demand: int | None = None
 ) -> DataFrame:
     """Give each queued request the slot with its rank; the rest stay pending.
 
@@ -77,8 +77,12 @@ def assign_in_order(
     ``(agent_id, load)`` for every agent that may be chosen. Adds
     ``agent_id``, ``state_id`` and ``prior_load``.
     """
+    if isinstance(queue, Ranked):
+        demand = queue.total if demand is None else demand
+        queue = queue.rows
     if demand is None:
         demand = queue.agg(F.max("position")).first()[0] or 0
+    loads = cut_lineage(loads)
     slots = free_slots(loads, cap, demand)
     ranked = with_global_position(
         slots, [F.col("level").asc(), F.col("agent_id").asc()], name="position"
@@ -92,6 +96,6 @@ def assign_in_order(
     )
 
 
-def rank_queue(candidates: DataFrame, order: list | None = None) -> DataFrame:
-    """Add the dense queue ``position`` to candidate requests."""
-    return with_global_position(candidates, order or queue_order(), name="position")
+def rank_queue(candidates: DataFrame, order: list | None = None) -> Ranked:
+    """Add the dense queue ``position`` to candidate requests; also returns their number."""
+    return global_positions(candidates, order or queue_order(), name="position")

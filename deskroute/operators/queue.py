@@ -38,7 +38,7 @@ def overdue_requests(
 
 def fifo_queue(ledger: DataFrame, requests: DataFrame) -> DataFrame:
     """Pending requests oldest first, with their place in the queue."""
-    return rank_queue(pending_requests(ledger, requests)).select(
+    return rank_queue(pending_requests(ledger, requests)).rows.select(
         "request_id", "registered_at", "position"
     )
 

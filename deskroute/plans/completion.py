@@ -50,7 +50,7 @@ def backfill(
         .select("request_id")
         .join(requests.select("request_id", "registered_at"), "request_id", "left")
     )
-    queue = rank_queue(pending).filter(F.col("position") <= F.lit(k))
+    queue = rank_queue(pending).rows.filter(F.col("position") <= F.lit(k))
     loads = agent_loads(agents, reduced_loads(after))
     return assign_in_order(queue, loads, cap, demand=k).select(
         "request_id", "position", "agent_id", "state_id", "prior_load"

@@ -37,7 +37,7 @@ def minute_sweeps(d: Desk, start: dt.datetime, ticks: int = MINUTES_PER_DAY) ->
             "some waiting requests only become due during the day; sweep them tick by tick"
         )
     ok, _isolated = split_unknown_clients(due_first, d.desk_clients)
-    queue = rank_queue(ok)
+    queue = rank_queue(ok).rows
     active = cut_lineage(day_sweeps.active_pairs(reduced, d.agents))
     loads = agent_loads(d.agents, active)
     finish = cut_lineage(day_sweeps.finish_ticks(d.completions, start, ticks))
