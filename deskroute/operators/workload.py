@@ -84,12 +84,21 @@ def agent_assignments(agents: DataFrame, ledger: DataFrame) -> DataFrame:
     )
 
 
-def first_idle_agent(agents: DataFrame, ledger: DataFrame) -> DataFrame:
-    """The lowest agent id with load 0; no row when none is idle."""
+def first_idle_agent(agents: DataFrame, ledger: DataFrame, seed: int | None = None) -> DataFrame:
+    """One idle agent: the lowest id, or with ``seed`` a pseudo-random but repeatable pick.
+
+    The seeded order ranks idle agents by ``md5(seed:agent_id)``, so the same
+    seed always picks the same agent while different seeds spread the picks.
+    No row when nobody is idle.
+    """
+    idle = agent_load(agents, ledger).filter(F.col("load") == 0)
+    if seed is None:
+        key = F.struct(F.col("agent_id"))
+    else:
+        digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.col("agent_id").cast("string")))
+        key = F.struct(digest, F.col("agent_id"))
     return (
-        agent_load(agents, ledger)
-        .filter(F.col("load") == 0)
-        .agg(F.min("agent_id").alias("agent_id"))
+        idle.agg(F.min_by("agent_id", key).alias("agent_id"))
         .filter(F.col("agent_id").isNotNull())
     )
 

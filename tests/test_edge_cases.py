@@ -142,3 +142,16 @@ def test_overdue_never_takes_null_times(spark, store_dir):
         ).decisions.collect()
     )
     assert manual == [(1, 2), (2, 2)]
+
+
+def test_seeded_idle_pick_is_repeatable_and_idle(spark, store_dir):
+    from deskroute.operators.workload import first_idle_agent
+
+    folder = _loaded_desk(spark, [0, 1, 0, 0, 2, 0], cap=3)
+    d = desk(spark, folder)
+    lowest = first_idle_agent(d.agents, d.ledger).collect()[0]["agent_id"]
+    assert lowest == 1
+    picks = {first_idle_agent(d.agents, d.ledger, seed=s).collect()[0]["agent_id"] for s in range(12)}
+    assert picks <= {1, 3, 4, 6} and len(picks) > 1
+    again = first_idle_agent(d.agents, d.ledger, seed=5).collect()[0]["agent_id"]
+    assert again == first_idle_agent(d.agents, d.ledger, seed=5).collect()[0]["agent_id"]
