@@ -21,3 +21,30 @@ def keys_present(table: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     if distinct_keys.count() <= BROADCAST_ROW_LIMIT:
         distinct_keys = F.broadcast(distinct_keys)
     return table.select(key).join(distinct_keys, key, "left_semi").distinct()
+
+
+# A key holding at least this share of a table's rows is treated as hot.
+HOT_KEY_SHARE = 0.01
+
+
+def flag_known(rows: DataFrame, key: str, parent_keys: DataFrame, flag: str) -> DataFrame:
+    """Add boolean ``flag``: whether ``rows[key]`` occurs in ``parent_keys[key]``.
+
+    One key may hold a large share of ``rows`` (a corporate client files a
+    tenth of all requests). Hot keys are found with a frequent-items sketch,
+    which returns at most about ``1 / HOT_KEY_SHARE`` candidates; their rows
+    are flagged against that bounded key list by broadcast, with no shuffle.
+    Only the remaining rows, whose keys are each small, are shuffled against
+    the parent keys.
+    """
+    parents = parent_keys.select(key).distinct()
+    hot = rows.select(key).filter(F.col(key).isNotNull()).stat.freqItems([key], HOT_KEY_SHARE)
+    hot_keys = hot.select(F.explode(f"{key}_freqItems").alias(key)).distinct()
+    hot_known = hot_keys.join(parents, key, "left_semi").withColumn(flag, F.lit(True))
+    hot_side = rows.join(F.broadcast(hot_keys), key, "left_semi").join(
+        F.broadcast(hot_known), key, "left"
+    )
+    cold_side = rows.join(F.broadcast(hot_keys), key, "left_anti").join(
+        parents.withColumn(flag, F.lit(True)), key, "left"
+    )
+    return hot_side.unionByName(cold_side).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

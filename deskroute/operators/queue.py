@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskroute.functions.clock import micros_between, seconds_between, ts
+from deskroute.functions.joins import flag_known
 from deskroute.functions.ledger import requests_in_state
 from deskroute.operators.matching import rank_queue
 from deskroute.schemas import PENDING
@@ -49,20 +50,21 @@ def isolate_failures(ledger: DataFrame, requests: DataFrame, clients: DataFrame)
     Reasons in order: not registered, unknown client, no registration time.
     """
     pending = requests_in_state(ledger, PENDING)
-    known = clients.select("client_id").distinct().withColumn("_known", F.lit(True))
-    joined = (
+    joined = flag_known(
         pending.join(
             requests.select("request_id", "client_id", "registered_at").withColumn(
                 "_registered", F.lit(True)
             ),
             "request_id",
             "left",
-        )
-        .join(known, "client_id", "left")
+        ),
+        "client_id",
+        clients,
+        "_known",
     )
     reason = (
         F.when(F.col("_registered").isNull(), "not registered")
-        .when(F.col("_known").isNull(), "unknown client")
+        .when(~F.col("_known"), "unknown client")
         .when(F.col("registered_at").isNull(), "no registration time")
     )
     return joined.select(

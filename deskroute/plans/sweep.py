@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from deskroute.functions.joins import flag_known
 from deskroute.functions.ledger import reduce_ledger, requests_in_state
 from deskroute.functions.params import read_cap_and_wait
 from deskroute.operators.assignment import apply_assignments
@@ -91,10 +92,9 @@ def sweep_candidates(
 
 def split_unknown_clients(cands: DataFrame, clients: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(processable, isolated)``: a null or unknown client holds a request back."""
-    known = clients.select("client_id").distinct().withColumn("_known", F.lit(True))
-    tagged = cands.join(known, "client_id", "left")
-    ok = tagged.filter(F.col("_known").isNotNull()).drop("_known")
-    isolated = tagged.filter(F.col("_known").isNull()).select(
+    tagged = flag_known(cands, "client_id", clients, "_known")
+    ok = tagged.filter(F.col("_known")).drop("_known")
+    isolated = tagged.filter(~F.col("_known")).select(
         "request_id",
         F.lit(None).cast("long").alias("position"),
         F.lit(None).cast("long").alias("agent_id"),

@@ -66,3 +66,16 @@ def test_store_publishes_once_per_run_and_appends_without_rewriting(spark, tmp_p
     assert store.append("log", df, "batch-1") and not store.append("log", df, "batch-1")
     store.append("log", df.limit(1), "batch-2")
     assert store.read_all("log", df.schema).count() == 3
+
+
+def test_flag_known_splits_a_hot_key(spark):
+    from deskroute.functions.joins import flag_known
+
+    # One client holds a third of the rows; one row has no client; one is unknown.
+    rows = [(i, 7) for i in range(300)] + [(1000 + i, 100 + i) for i in range(598)]
+    rows += [(5000, None), (5001, 99999)]
+    df = spark.createDataFrame(rows, "request_id long, client_id long")
+    clients = spark.createDataFrame([(7,)] + [(100 + i,) for i in range(598)], "client_id long")
+    got = {r["request_id"]: r["known"] for r in flag_known(df, "client_id", clients, "known").collect()}
+    assert len(got) == len(rows)
+    assert all(got[i] for i in range(300)) and got[1000] and not got[5000] and not got[5001]
