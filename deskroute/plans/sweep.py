@@ -189,7 +189,7 @@ def run_sweep(
     decisions = sweep_decisions(d, as_of, cap, wait if overdue_only else None, ledger)
     log = with_messages(decisions).select(F.lit(rid).alias("run_id"), *DECISION_LOG.names[1:])
     store.append("decision_log", log, rid)
-    logged = store.read_all("decision_log", DECISION_LOG).filter(F.col("run_id") == rid)
+    logged = store.read_run("decision_log", rid, DECISION_LOG)
     snapshot = next_ledger(reduce_ledger(ledger), logged, as_of)
     store.publish("ledger", snapshot, rid)
     counts = logged.agg(
@@ -233,10 +233,8 @@ def decision_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     d = desk(spark, tables_dir)
     store = store_for(spark, tables_dir, "decision_log")
     run = run_sweep(spark, d, store, SNAPSHOT_AS_OF)
-    return (
-        store.read_all("decision_log", DECISION_LOG)
-        .filter(F.col("run_id") == run.run_id)
-        .select("request_id", "agent_id", "prior_load", "outcome", "message")
+    return store.read_run("decision_log", run.run_id, DECISION_LOG).select(
+        "request_id", "agent_id", "prior_load", "outcome", "message"
     )
 
 

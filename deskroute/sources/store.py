@@ -110,6 +110,13 @@ class DeskStore:
         self.publish(table, df, batch_id)
         return True
 
+    def read_run(self, table: str, run_id: str, schema: T.StructType) -> DataFrame:
+        """The rows one committed run or batch wrote to ``table``."""
+        for marker in self._markers(table):
+            if self._run_of(marker) == run_id:
+                return self.spark.read.schema(schema).parquet(self._read_marker(table, marker))
+        raise KeyError(f"{table} has no committed run {run_id}")
+
     def read_all(self, table: str, schema: T.StructType) -> DataFrame:
         """Union of every committed batch (empty when there is none)."""
         paths = [self._read_marker(table, m) for m in self._markers(table)]
