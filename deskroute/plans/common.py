@@ -1,4 +1,4 @@
-"""Shared pieces of the desk jobs: the snapshot clock, stores and oracle SQL."""
+"""Shared pieces of the desk jobs: the snapshot clock, stores and the SQL stating results."""
 
 from __future__ import annotations
 
