@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskroute.session import shuffle_partitions
+
 # Largest key set shipped to every task; above it the join shuffles instead.
 BROADCAST_ROW_LIMIT = 2_000_000
 
@@ -32,19 +34,37 @@ def flag_known(rows: DataFrame, key: str, parent_keys: DataFrame, flag: str) ->
 
     One key may hold a large share of ``rows`` (a corporate client files a
     tenth of all requests). Hot keys are found with a frequent-items sketch,
-    which returns at most about ``1 / HOT_KEY_SHARE`` candidates; their rows
-    are flagged against that bounded key list by broadcast, with no shuffle.
-    Only the remaining rows, whose keys are each small, are shuffled against
-    the parent keys.
+    which returns at most about ``1 / HOT_KEY_SHARE`` candidates. Rows of a
+    hot key are salted over as many buckets as there are shuffle partitions
+    and only those few parent keys are replicated once per bucket, so the
+    single shuffle join stays balanced; other rows keep salt 0.
     """
+    spark = rows.sparkSession
+    salts = shuffle_partitions(spark)
     parents = parent_keys.select(key).distinct()
     hot = rows.select(key).filter(F.col(key).isNotNull()).stat.freqItems([key], HOT_KEY_SHARE)
-    hot_keys = hot.select(F.explode(f"{key}_freqItems").alias(key)).distinct()
-    hot_known = hot_keys.join(parents, key, "left_semi").withColumn(flag, F.lit(True))
-    hot_side = rows.join(F.broadcast(hot_keys), key, "left_semi").join(
-        F.broadcast(hot_known), key, "left"
+    hot_keys = F.broadcast(
+        hot.select(F.explode(f"{key}_freqItems").alias(key)).distinct().withColumn("_hot", F.lit(True))
+    )
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salts))
+    salted = rows.join(hot_keys, key, "left").withColumn(
+        "_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)).cast("long")
+    )
+    parent_salts = (
+        parents.join(hot_keys, key, "left")
+        .select(
+            key,
+            F.explode(
+                F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(
+                    F.array(F.lit(0))
+                )
+            ).alias("_salt"),
+        )
+        .withColumn("_salt", F.col("_salt").cast("long"))
+        .withColumn(flag, F.lit(True))
     )
-    cold_side = rows.join(F.broadcast(hot_keys), key, "left_anti").join(
-        parents.withColumn(flag, F.lit(True)), key, "left"
+    return (
+        salted.join(parent_salts, [key, "_salt"], "left")
+        .withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+        .drop("_hot", "_salt")
     )
-    return hot_side.unionByName(cold_side).withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
