@@ -105,3 +105,37 @@ def test_in_order_arrivals_get_the_same_agents_as_batch(spark, store_dir):
         for r in ledger.join(spark.createDataFrame([(k,) for k in batch], "request_id long"), "request_id").collect()
     }
     assert got == batch
+
+
+def test_registration_restart_neither_loses_nor_repeats(spark, store_dir):
+    import shutil
+
+    tables_dir = os.path.join(data_root(), "sf0.001")
+    d = desk(spark, tables_dir)
+    staged = _split_feed(spark, tables_dir, "intake", "received_at", 4)
+    landing = tempfile.mkdtemp(prefix="landing-live-")
+    store = DeskStore(spark, tempfile.mkdtemp(prefix="stream-store-"))
+    checkpoint = f"{store.root}/_cp"
+    for part in ("part-001", "part-002"):
+        shutil.copytree(f"{staged}/{part}", f"{landing}/{part}")
+    intake_stream.start_registration(
+        spark, _stream(spark, landing, "intake"), d, store, checkpoint
+    ).awaitTermination()
+    for part in ("part-003", "part-004"):
+        shutil.copytree(f"{staged}/{part}", f"{landing}/{part}")
+    intake_stream.start_registration(
+        spark, _stream(spark, landing, "intake"), d, store, checkpoint
+    ).awaitTermination()
+    outcomes = intake_stream.registration_outcomes(store)
+    registered = outcomes.filter("status = 'registered'")
+    appended = store.read_all("requests", d.requests.schema)
+    assert outcomes.count() == outcomes.select("request_id").distinct().count()
+    assert appended.count() == registered.count()
+    assert appended.select("request_id").distinct().count() == appended.count()
+    batch = rows_of(
+        intake.judged(d).select(
+            "request_id",
+            F.when(F.col("reason").isNull(), "registered").otherwise("rejected").alias("status"),
+        )
+    )
+    assert rows_of(outcomes.select("request_id", "status")) == batch
