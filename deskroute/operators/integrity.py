@@ -110,28 +110,63 @@ def _row(table: str, column: str, check: str, violations) -> DataFrame:
 
 
 def integrity_report(load: Loader) -> DataFrame:
-    """Violation counts for every key, reference and limit; zero counts included."""
+    """Violation counts for every key, reference and limit; zero counts included.
+
+    Each keyed table is aggregated once: grouping by the key yields the null
+    and repeated key counts, and the over-limit text counts ride along in the
+    same aggregation. References need one anti join each.
+    """
+    limits: dict[str, list[tuple[str, int]]] = {}
+    for table, column, limit in schemas.LENGTH_LIMITS:
+        limits.setdefault(table, []).append((column, limit))
     parts = []
     for table, key in schemas.PRIMARY_KEYS:
-        counts = key_counts(load(table), key)
-        nulls = counts.agg(
-            F.sum(F.when(F.col("key_value").isNull(), F.col("row_count"))).alias("violations")
+        checks = limits.pop(table, [])
+        long_counts = [
+            F.count_if(utf8_bytes(F.col(column)) > F.lit(limit)).alias(f"_long_{column}")
+            for column, limit in checks
+        ]
+        per_key = (
+            load(table)
+            .groupBy(F.col(key).alias("key_value"))
+            .agg(F.count(F.lit(1)).alias("row_count"), *long_counts)
         )
-        repeats = counts.agg(
+        totals = per_key.agg(
+            F.sum(F.when(F.col("key_value").isNull(), F.col("row_count"))).alias("_null"),
             F.sum(
                 F.when(F.col("key_value").isNotNull() & (F.col("row_count") > 1), F.col("row_count"))
-            ).alias("violations")
+            ).alias("_repeated"),
+            *[F.sum(f"_long_{column}").alias(f"_long_{column}") for column, _ in checks],
+        )
+        checks_of_table = [
+            (key, "null key", "_null"),
+            (key, "repeated key", "_repeated"),
+            *[(column, "too long", f"_long_{column}") for column, _ in checks],
+        ]
+        rows = F.array(
+            *[
+                F.struct(
+                    F.lit(column).alias("column_name"),
+                    F.lit(check).alias("check"),
+                    F.coalesce(F.col(source), F.lit(0)).cast("long").alias("violations"),
+                )
+                for column, check, source in checks_of_table
+            ]
+        )
+        parts.append(
+            totals.select(F.lit(table).alias("table_name"), F.inline(rows)).select(
+                "table_name", "column_name", "check", "violations"
+            )
         )
-        parts.append(_row(table, key, "null key", nulls))
-        parts.append(_row(table, key, "repeated key", repeats))
     for child, column, parent, parent_key in schemas.FOREIGN_KEYS:
         orphans = orphan_values(load, child, column, parent, parent_key).agg(
             F.sum("orphan_rows").alias("violations")
         )
         parts.append(_row(child, column, "orphan", orphans))
-    for table, column, limit in schemas.LENGTH_LIMITS:
-        long_values = load(table).agg(
-            F.count_if(utf8_bytes(F.col(column)) > F.lit(limit)).alias("violations")
-        )
-        parts.append(_row(table, column, "too long", long_values))
+    for table, checks in limits.items():
+        for column, limit in checks:
+            long_values = load(table).agg(
+                F.count_if(utf8_bytes(F.col(column)) > F.lit(limit)).alias("violations")
+            )
+            parts.append(_row(table, column, "too long", long_values))
     return _union(parts)
