@@ -22,9 +22,21 @@ def desk(spark: SparkSession, tables_dir: str) -> Desk:
     return load_desk(spark, tables_dir)
 
 
-def store_for(spark: SparkSession, tables_dir: str, job: str) -> DeskStore:
-    """The published tables of one job over one input folder."""
-    return DeskStore(spark, f"{store_root(spark, tables_dir)}/{job}")
+def store_for(
+    spark: SparkSession, tables_dir: str, job: str, per_application: bool = True
+) -> DeskStore:
+    """The published tables of one job over one input folder.
+
+    By default each Spark application gets its own namespace, so a query
+    always reflects the code that runs it rather than versions an earlier
+    application committed under the same run id; reruns within the
+    application stay idempotent. Scheduled jobs that must continue from the
+    previous run's state pass ``per_application=False``.
+    """
+    root = store_root(spark, tables_dir)
+    if per_application:
+        root = f"{root}/{spark.sparkContext.applicationId}"
+    return DeskStore(spark, f"{root}/{job}")
 
 
 def run_id(job: str, as_of: dt.datetime) -> str:

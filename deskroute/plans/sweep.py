@@ -257,7 +257,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     as_of = dt.datetime.fromisoformat(args.as_of)
     d = desk(spark, args.tables)
-    store = store_for(spark, args.tables, "backlog_sweep")
+    store = store_for(spark, args.tables, "backlog_sweep", per_application=False)
     # Each scheduled run continues from the ledger the previous run published.
     ledger = store.read_latest("ledger", LEDGER)
     run = run_sweep(spark, d, store, as_of, overdue_only=not args.all_pending, ledger=ledger)
