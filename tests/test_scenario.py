@@ -86,3 +86,17 @@ def test_second_sweep_without_freed_capacity_changes_nothing(spark, store_dir):
     )
     assert _ledger(first.ledger) == _ledger(second.ledger)
     assert [r["state_id"] for r in second.decisions.collect()] == [1]
+
+
+def test_scheduled_sweeps_continue_from_the_previous_run(spark, store_dir, capsys):
+    ledger = [(1, 1, 2, at(1)), (2, 2, 2, at(2)), (3, None, 1, None), (4, None, 1, None), (5, None, 1, None)]
+    folder = _base(spark, ledger)
+    sweep.main(["--tables", folder, "--as-of", "2024-01-01T09:05:00"])
+    sweep.main(["--tables", folder, "--as-of", "2024-01-01T09:06:00"])
+    runs = capsys.readouterr().out.split()
+    assert runs == ["backlog_sweep-20240101T090500", "backlog_sweep-20240101T090600"]
+    store = store_for(spark, folder, "backlog_sweep", per_application=False)
+    latest = _ledger(store.read_latest("ledger"))
+    # Cap 2: the first run fills both agents' second slot; the second finds no room.
+    assert latest == [(1, 1, 2), (2, 2, 2), (3, 1, 2), (4, 2, 2), (5, None, 1)]
+    assert len(store.committed_runs("ledger")) == 2
