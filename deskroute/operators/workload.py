@@ -41,9 +41,13 @@ def agent_utilization(agents: DataFrame, ledger: DataFrame, cap: int) -> DataFra
 
 def workload_totals(agents: DataFrame, ledger: DataFrame) -> DataFrame:
     """One row: distinct active requests (whatever their agent) and agent rows."""
-    active = requests_in_state(ledger, ASSIGNED).agg(F.count(F.lit(1)).alias("active"))
-    pool = agents.agg(F.count(F.lit(1)).alias("agents"))
-    return active.crossJoin(pool)
+    # One aggregation over both inputs, tagged by origin, gives both counts in one row.
+    active = requests_in_state(ledger, ASSIGNED).select(F.lit(True).alias("_active"))
+    pool = agents.select(F.lit(False).alias("_active"))
+    return active.unionByName(pool).agg(
+        F.count_if(F.col("_active")).alias("active"),
+        F.count_if(~F.col("_active")).alias("agents"),
+    )
 
 
 def capacity_status(agents: DataFrame, ledger: DataFrame, cap: int) -> DataFrame:
