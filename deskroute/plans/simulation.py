@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from deskroute.functions.clock import ts
+from deskroute.functions.clock import micros_between, ts
 from deskroute.functions.ledger import agent_loads, reduce_ledger
 from deskroute.functions.params import read_cap_and_wait
 from deskroute.operators import day_sweeps
@@ -18,6 +18,7 @@ from deskroute.session import cut_lineage
 from deskroute.sources.tables import Desk
 
 MINUTES_PER_DAY = 1440
+HOURS_PER_DAY = 24
 
 
 def minute_sweeps(d: Desk, start: dt.datetime, ticks: int = MINUTES_PER_DAY) -> DataFrame:
@@ -53,3 +54,40 @@ def minute_sweeps(d: Desk, start: dt.datetime, ticks: int = MINUTES_PER_DAY) ->
 def minute_sweeps_over_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each waiting request was swept during the day after the snapshot."""
     return minute_sweeps(desk(spark, tables_dir), SNAPSHOT_AS_OF)
+
+
+def hourly_sweep_throughput(
+    spark: SparkSession, d: Desk, start: dt.datetime, hours: int = HOURS_PER_DAY
+) -> DataFrame:
+    """Per hour of minute sweeps: how many requests they assigned and what still waits.
+
+    Hour ``h`` holds the sweeps at ``start + 60h + 1`` to ``start + 60(h + 1)``
+    minutes. ``still_waiting`` counts processable requests not yet assigned
+    after the hour's last sweep; ``isolated`` counts those held back by an
+    unknown client (the same at every sweep, as no intake runs in between).
+    Every hour has a row, zero when nothing was assigned. The running total
+    is a window over one row per hour, so its size is fixed by ``hours``.
+    """
+    swept = minute_sweeps(d, start, hours * 60)
+    _cap, wait = read_cap_and_wait(d.desk_parameters)
+    due = sweep_candidates(reduce_ledger(d.ledger), d.requests, start + dt.timedelta(minutes=1), wait)
+    ok, isolated = split_unknown_clients(due, d.desk_clients)
+    waiting, unknown = ok.count(), isolated.count()
+    minute = F.floor(micros_between(ts(start), F.col("swept_at")) / F.lit(day_sweeps.MINUTE_MICROS))
+    per_hour = swept.groupBy(F.floor((minute - 1) / 60).cast("long").alias("hour")).agg(
+        F.count(F.lit(1)).alias("assigned")
+    )
+    spine = spark.range(hours).select(F.col("id").alias("hour"))
+    counted = spine.join(per_hour, "hour", "left").fillna(0, ["assigned"])
+    so_far = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counted.select(
+        (ts(start) + F.make_dt_interval(hours=F.col("hour").cast("int"))).alias("hour_start"),
+        F.col("assigned").cast("long").alias("assigned"),
+        (F.lit(waiting) - F.sum("assigned").over(so_far)).cast("long").alias("still_waiting"),
+        F.lit(unknown).cast("long").alias("isolated"),
+    )
+
+
+def sweep_throughput_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly assignments and remaining backlog over the day after the snapshot."""
+    return hourly_sweep_throughput(spark, desk(spark, tables_dir), SNAPSHOT_AS_OF)

@@ -67,3 +67,51 @@ def test_chained_same_day_finishes(spark, store_dir):
 
 def test_matches_loop_on_dirty_tables(spark, store_dir):
     _compare(spark, os.path.join(data_root(), "odd"), SNAPSHOT_AS_OF, 1440)
+
+
+def test_hourly_throughput_matches_loop(spark, store_dir):
+    rng = random.Random(5)
+    agents = [(a, f"agent {a}") for a in range(1, 4)]
+    ledger, requests, completions = [], [], []
+    rid = 0
+    for agent, load in ((1, 2), (2, 2), (3, 1)):
+        for _ in range(load):
+            rid += 1
+            requests.append((rid, 1, None, START - dt.timedelta(days=1)))
+            ledger.append((rid, agent, 2, START - dt.timedelta(hours=3)))
+            completions.append((900 + rid, rid, agent, START + dt.timedelta(minutes=rng.randint(1, 170)), START))
+    known = unknown = 0
+    for i in range(20):
+        rid += 1
+        client = 2 if i % 7 == 3 else 1
+        known += client == 1
+        unknown += client == 2
+        requests.append((rid, client, None, START - dt.timedelta(hours=1, seconds=i)))
+        ledger.append((rid, None, 1, None))
+        if rng.random() < 0.6:
+            when = START + dt.timedelta(minutes=rng.randint(5, 170))
+            completions.append((900 + rid, rid, None, when, when))
+    folder = write_desk(
+        spark,
+        {
+            "agents": agents,
+            "desk_clients": [(1, "client")],
+            "requests": requests,
+            "ledger": ledger,
+            "completions": completions,
+        },
+    )
+    d = desk(spark, folder)
+    swept = _compare(spark, folder, START, 180)
+    per_hour = [0, 0, 0]
+    for swept_at, _agent, _prior in swept.values():
+        per_hour[((swept_at - START) // dt.timedelta(minutes=1) - 1) // 60] += 1
+    rows = sorted(simulation.hourly_sweep_throughput(spark, d, START, 3).collect())
+    assert [r["hour_start"] for r in rows] == [START + dt.timedelta(hours=h) for h in range(3)]
+    assert [r["assigned"] for r in rows] == per_hour
+    waiting = known
+    for r, assigned in zip(rows, per_hour):
+        waiting -= assigned
+        assert r["still_waiting"] == waiting
+        assert r["isolated"] == unknown
+    assert sum(per_hour) > 0 and waiting >= 0
