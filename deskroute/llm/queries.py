@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskroute.llm.exact_duplicates import exact_duplicates
+from deskroute.llm.language_model import score_texts
 from deskroute.llm.near_duplicates import near_duplicates
 from deskroute.llm.packing import pack_documents
 from deskroute.llm.passages import remove_repeated_passages
@@ -19,11 +20,11 @@ from deskroute.llm.pieces import decode_pieces, encode_pieces
 from deskroute.llm.quality import ACCEPT_FROM, fit_quality, quality_score
 
 
-def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer_path(name: str) -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
@@ -35,23 +36,23 @@ def _fold(folds: int) -> Column:
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share 80 % of their four-word shingles."""
-    return near_duplicates(_table(spark, tables_dir, "documents"), words=4)
+    return near_duplicates(read_table(spark, tables_dir, "documents"), words=4)
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What stays of each document without 13-word windows of earlier documents."""
-    cut = remove_repeated_passages(_table(spark, tables_dir, "documents"))
+    cut = remove_repeated_passages(read_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of identical texts, of which the newest row stays."""
-    return exact_duplicates(_table(spark, tables_dir, "documents"), keep="largest")
+    return exact_duplicates(read_table(spark, tables_dir, "documents"), keep="largest")
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learnt from the labels of four folds in five."""
-    docs, labels = (_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
     model = fit_quality(docs, labels.where(_fold(5) != 0))
     return docs.select(
         "doc_id", (_fold(5) == 0).alias("held_out"), quality_score(model, "text").alias("score")
@@ -60,15 +61,15 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 1,024 tokens, similar ones side by side."""
-    docs = _table(spark, tables_dir, "documents")
-    pieces = pack_documents(docs, _tokenizer("byte_bpe_50k.json"))
+    docs = read_table(spark, tables_dir, "documents")
+    pieces = pack_documents(docs, tokenizer_path("byte_bpe_50k.json"))
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every text encoded to sentence pieces and decoded again."""
-    path = _tokenizer("piece_bpe_32k.model")
-    ids = _table(spark, tables_dir, "documents").select(
+    path = tokenizer_path("piece_bpe_32k.model")
+    ids = read_table(spark, tables_dir, "documents").select(
         "doc_id", encode_pieces(path, "text").alias("ids")
     )
     return ids.select(
@@ -77,3 +78,9 @@ def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(decode_pieces(path, "ids"), 256).alias("decoded_sha256"),
     )
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every text by a model learnt from nine folds in ten."""
+    scores = score_texts(read_table(spark, tables_dir, "documents"), training=_fold(10) != 0)
+    return scores.select("doc_id", (_fold(10) == 0).alias("held_out"), *scores.columns[1:])
