@@ -31,8 +31,8 @@ from deskroute.llm.words import (
     find_words,
     hash_values,
     mix,
+    repeated_sequences,
     sequence_hashes,
-    sequence_ids,
 )
 from deskroute.session import shuffle_partitions
 
@@ -68,6 +68,27 @@ def _runs(flags: np.ndarray, breaks: np.ndarray | None = None) -> tuple[np.ndarr
     return on[heads], on[tails]
 
 
+def _late(
+    numbers: np.ndarray, hashes: np.ndarray, window: int, starts: np.ndarray, ids: np.ndarray
+) -> np.ndarray:
+    """Flags, for every word, whether the window that starts there is a smaller document's too.
+
+    ``starts`` are the words where a window starts, ``ids`` every word's document.
+    Repeated windows are sorted by content and document; the first of each
+    content owns it.
+    """
+    found, content = repeated_sequences(numbers, hashes, window, starts)
+    at = starts[found]
+    own = ids[at]
+    order = np.lexsort((own, content))
+    new = np.ones(len(at), bool)
+    new[1:] = np.diff(content[order]) != 0
+    owner = own[order][np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]
+    late = np.zeros(len(numbers), bool)
+    late[at[order]] = own[order] > owner
+    return late
+
+
 def _pack(
     batches: Iterator[pa.RecordBatch], window: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
@@ -84,11 +105,8 @@ def _pack(
         whole = text[:count] == text[window - 1 :]
         text = text[:count]
         ids, tags = block["id"].to_numpy(), block["tag"].to_numpy()
-        rank = np.unique(ids, return_inverse=True)[1][text]
-        content = sequence_ids(numbers, window)
-        owner = np.full(int(content.max()) + 1, block.num_rows)
-        np.minimum.at(owner, content[whole], rank[whole])
-        late = whole & (rank > owner[content])
+        hashes = hash_values(distinct)[numbers]
+        late = _late(numbers, hashes, window, np.flatnonzero(whole), ids[text])[:count]
 
         rows = []
         place = np.arange(count) - words.per_text[text]  # of a window in its text
@@ -97,7 +115,7 @@ def _pack(
             rows.append((int(ids[text[a[0]]] % buckets), ids[text[a]], tags[text[a]], place[a],
                          place[b] + window - 1, None))
 
-        least = _lowest(sequence_hashes(hash_values(distinct)[numbers], core), window - core + 1)
+        least = _lowest(sequence_hashes(hashes, core), window - core + 1)
         changed = np.ones(count, bool)
         changed[1:] = least[1:] != least[:-1]
         a, b = _runs(whole & ~late, changed)
@@ -136,15 +154,9 @@ def _settle(table: pa.Table, window: int) -> pa.Table:
         del strings
         ids, tags, first = (_flat(packed[c]) for c in ("ids", "tags", "first"))
         run = np.repeat(np.arange(len(ids)), np.diff(words.per_text))
-        content = sequence_ids(words.encode()[0], window)
-        at = np.flatnonzero(run[: len(content)] == run[window - 1 :])
-        own, content = ids[run[at]], content[at]
-        order = np.lexsort((own, content))
-        new = np.ones(len(at), bool)
-        new[1:] = np.diff(content[order]) != 0
-        owner = own[order][np.maximum.accumulate(np.where(new, np.arange(len(at)), 0))]
-        late = np.zeros(len(run), bool)
-        late[at[order]] = own[order] > owner
+        numbers, distinct = words.encode()
+        starts = np.flatnonzero(run[: len(run) - window + 1] == run[window - 1 :])
+        late = _late(numbers, hash_values(distinct)[numbers], window, starts, ids[run])
         a, b = _runs(late)
         place = first[run] + np.arange(len(run)) - words.per_text[run]
         parts.append([ids[run[a]], tags[run[a]], place[a], place[b] + window - 1])

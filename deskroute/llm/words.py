@@ -164,17 +164,20 @@ def _renumber(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return pa.array(pairs).dictionary_encode().indices.to_numpy()
 
 
-def sequence_ids(words: np.ndarray, length: int) -> np.ndarray:
-    """A number for every run of ``length`` word numbers, equal only for equal runs.
+def repeated_sequences(
+    words: np.ndarray, hashes: np.ndarray, length: int, starts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which runs of ``length`` words occur at several of ``starts``, and a number for each.
 
-    Runs are built by doubling, from pairs of half as long ones, so no hash of
-    content decides what is equal.
+    Returns the places in ``starts`` and numbers that are equal only for equal
+    words: hashes rule out most runs, but never decide that two are equal.
     """
-    if len(words) < length:
-        return np.empty(0, np.int64)
-    reach = 1
-    while reach < length:
-        step = min(reach, length - reach)
-        words = _renumber(words[:-step], words[step:])
-        reach += step
-    return words
+    marks = sequence_hashes(hashes, length)[starts]
+    ordered = np.sort(marks)
+    again = ordered[1:][ordered[1:] == ordered[:-1]]
+    found = np.flatnonzero(np.isin(marks, again))
+    at = starts[found]
+    content = words[at]
+    for i in range(1, length):
+        content = _renumber(content, words[at + i])
+    return found, content
