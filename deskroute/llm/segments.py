@@ -9,7 +9,7 @@ text's ids are gathered from its segments' ids.
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 
@@ -56,14 +56,17 @@ class SegmentEncoder:
         every = list(chain.from_iterable(segments))
         if len(self.places) > self.kept:
             self._clear()
-        new = list(set(every).difference(self.places))
-        if new:
+        place = np.fromiter(map(self.places.get, every, repeat(-1)), np.int64, len(every))
+        unknown = np.flatnonzero(place < 0)
+        if len(unknown):
+            missed = [every[i] for i in unknown.tolist()]
+            new = list(dict.fromkeys(missed))
             known = len(self.places)
             added, sizes = self.encode(new)
             self.places.update(zip(new, range(known, known + len(new))))
             self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(sizes)))
             self.ids = np.concatenate((self.ids, added.astype(np.int32)))
-        place = np.fromiter(map(self.places.__getitem__, every), np.int64, len(every))
+            place[unknown] = np.fromiter(map(self.places.get, missed), np.int64, len(missed))
         sizes = self.ends[place + 1] - self.ends[place]
         counts = np.fromiter(map(len, segments), np.int64, len(segments))
         before = np.concatenate(([0], np.cumsum(sizes)))
