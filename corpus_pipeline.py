@@ -55,7 +55,7 @@ def cut_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack what is left into sequences of tokens, similar documents side by side."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
 
 
 STAGES = [

@@ -10,30 +10,28 @@ sequences whose lengths are powers of two, so no sequence needs padding.
 
 from __future__ import annotations
 
-import os
-import re
+from base64 import b64decode
 from collections.abc import Iterator
 from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskroute.llm.segments import SegmentEncoder, flatten
 from deskroute.llm.words import blocks, mix
 from deskroute.session import cut_lineage, shuffle_partitions
 
 LENGTH = 1024
 END_ID = 0
 _DIMENSIONS, _BITS = 4, 12
-# White space as Unicode defines it, which the tokenizer's own split follows.
-_SPACE = "".join(map(chr, (
-    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F,
-    0x205F, 0x3000,
-)))
-_SEGMENT = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_SPECIAL = "<|endoftext|>"
+# How texts are split before merging: contractions, words, numbers, marks, white space.
+_SPLIT = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
 _KEYED = "id long, curve long, doc_tokens long, ids binary"
 _PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, "
@@ -42,26 +40,13 @@ _PIECES = (
 
 
 @cache
-def byte_level_encoder(path: str) -> SegmentEncoder:
-    """An encoder for a byte-level BPE file of the tokenizers library.
-
-    Its split never joins a character to white space after it, so texts are cut
-    there. A text that spells out a special token is encoded in one piece.
-    """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already fills the cores
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-
-    def cut(text: str) -> list[str]:
-        return [text] if any(s in text for s in special) else _SEGMENT.findall(text)
-
-    def encode(segments: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = tokenizer.encode_batch_fast(segments, add_special_tokens=False)
-        return flatten([e.ids for e in found])
-
-    return SegmentEncoder(cut, encode)
+def byte_level_encoder(path: str) -> tiktoken.Encoding:
+    """The byte-level BPE whose ranked tokens the file at ``path`` lists, one a line."""
+    with open(path, "rb") as file:
+        ranks = {b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    return tiktoken.Encoding(
+        path, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={_SPECIAL: len(ranks)}
+    )
 
 
 def hilbert_keys(places: np.ndarray, bits: int) -> np.ndarray:
@@ -109,13 +94,12 @@ def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.Re
     encoder = byte_level_encoder(tokenizer)
     squeeze = zstandard.ZstdCompressor(level=1)
     for block in blocks(batches):
-        ids, offsets = encoder([t or "" for t in block["text"].to_pylist()])
-        ids = np.insert(ids, offsets[1:], END_ID)
-        offsets = offsets + np.arange(len(offsets))
-        packed = [squeeze.compress(ids[a:b].astype("<u4").tobytes())
-                  for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+        lists = [np.append(encoder.encode_to_numpy(t or "", allowed_special="all"), END_ID)
+                 for t in block["text"].to_pylist()]
+        packed = [squeeze.compress(ids.astype("<u4").tobytes()) for ids in lists]
+        offsets = np.cumsum([0, *map(len, lists)])
         yield pa.RecordBatch.from_arrays(
-            [block["id"], pa.array(_curve(ids, offsets)), pa.array(np.diff(offsets)),
+            [block["id"], pa.array(_curve(np.concatenate(lists), offsets)), pa.array(np.diff(offsets)),
              pa.array(packed, pa.binary())],
             ["id", "curve", "doc_tokens", "ids"],
         )
@@ -171,7 +155,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, length: int = LENGTH) -> Dat
     """Pack the tokens of all documents into sequences of ``length``, a power of two.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.
-    ``tokenizer`` is the path of a byte-level BPE file. A document is its ids and
+    ``tokenizer`` is the path of a byte-level BPE's ranked tokens. A document is its ids and
     one end id, so null and empty texts are one token. Returns one row for each
     piece: doc_id, start (tokens of the document before it), length, ids
     (little-endian unsigned 32-bit), doc_tokens, sequence_id and offset (the

@@ -62,7 +62,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 1,024 tokens, similar ones side by side."""
     docs = read_table(spark, tables_dir, "documents")
-    pieces = pack_documents(docs, tokenizer_path("byte_bpe_50k.json"))
+    pieces = pack_documents(docs, tokenizer_path("byte_bpe_50k.tiktoken"))
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 

@@ -23,12 +23,6 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return shift + np.arange(len(shift))
 
 
-def flatten(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    """Lists of numbers back to back, and the length of each."""
-    sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-    return np.fromiter(chain.from_iterable(lists), np.int32, int(sizes.sum())), sizes
-
-
 class SegmentEncoder:
     """Encodes blocks of texts; memory is bounded by ``kept`` segments and one block.
 
