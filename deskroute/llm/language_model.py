@@ -37,6 +37,7 @@ FULL_PASSES = 2
 FREQUENT = 1 << 20
 SMOOTHING = 0.1
 _CLASS_BYTES = 3
+_TRAINING_BYTES = 4 << 20  # classes of the texts that advance together
 
 
 @dataclass
@@ -75,7 +76,7 @@ class Markov:
         """
         order, active = _steps(offsets)
         heads = offsets[:-1][order]
-        states = np.empty((len(classes), len(self.first)))
+        states = np.empty((len(classes), len(self.first)), self.emit.dtype)
         scale = np.empty(len(classes))
         ahead = np.broadcast_to(self.first, (len(heads), len(self.first)))
         for step, n in enumerate(active):
@@ -92,9 +93,9 @@ class Markov:
         forward, scale = self.forward(classes, offsets)
         order, active = _steps(offsets)
         heads = offsets[:-1][order]
-        change = np.zeros_like(self.change)
+        change = np.zeros(self.change.shape)
         shares = forward  # turned into posteriors from the last token backwards
-        behind = np.ones((len(heads), len(self.first)))
+        behind = np.ones((len(heads), len(self.first)), self.emit.dtype)
         for step in range(len(active) - 1, 0, -1):
             at = heads[: active[step]] + step
             back = behind[: len(at)]
@@ -155,9 +156,10 @@ def _unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _expect(batches: Iterator[pa.RecordBatch], model: Markov) -> Iterator[pa.RecordBatch]:
-    """The expected counts of one partition."""
+    """The expected counts of one partition, from probabilities in single precision."""
+    model = Markov(*(p.astype(np.float32) for p in (model.first, model.change, model.emit)))
     total = None
-    for block in blocks(batches, "classes", 1 << 20):
+    for block in blocks(batches, "classes", _TRAINING_BYTES):
         counts = model.expected_counts(*_unpack(block["classes"]))
         total = counts if total is None else total + counts
     if total is not None:
