@@ -38,7 +38,10 @@ def fingerprint(text: Column | str) -> Column:
             .bitwiseAND(F.lit(_LANES)),
         )
 
-    hashed = F.array(*[F.transform(pieces, lambda p, s=s: F.xxhash64(p, F.lit(s))) for s in SEEDS])
+    def hashes(seed: int) -> Column:
+        return F.transform(pieces, lambda piece: F.xxhash64(piece, F.lit(seed)))
+
+    hashed = F.array(*map(hashes, SEEDS))
     vectors = F.transform(hashed, lambda h: F.array(*[lane(h, i) for i in range(_SHIFTS)]))
     return F.concat(F.flatten(vectors), F.array(F.size(pieces).cast("long")))
 
