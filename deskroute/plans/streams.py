@@ -21,7 +21,8 @@ def _checkpoint(store: DeskStore, name: str) -> str:
 
 
 def _feed(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    return feed_stream(spark, tables_dir, table, file_glob=f"{table}.parquet")
+    # A pattern, since a stream reads a single file only where one is matched.
+    return feed_stream(spark, f"{tables_dir}/{table}.parque[t]", table)
 
 
 def _drain(query) -> None:
@@ -107,8 +108,3 @@ def periodic_sweep(spark: SparkSession, tables_dir: str, ticks: int = 3) -> Data
             )
         )
     return desk_stream.sweep_runs(store)
-
-
-def run_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Past runs of the periodic sweep with status and counts, empty runs included."""
-    return periodic_sweep(spark, tables_dir)

@@ -65,6 +65,7 @@ RUNS = T.StructType(
         T.StructField("assigned", T.LongType()),
         T.StructField("pending", T.LongType()),
         T.StructField("isolated", T.LongType()),
+        T.StructField("error", T.StringType()),
     ]
 )
 
@@ -173,6 +174,18 @@ class SweepRun:
     ledger: DataFrame
 
 
+def _new_run(store: DeskStore, name: str) -> str:
+    """``name``, numbered if runs of that name are on record."""
+    taken = set(store.committed_runs("runs"))
+    again = (f"{name}-{n}" for n in range(2, len(taken) + 3))
+    return next(x for x in (name, *again) if x not in taken)
+
+
+def list_runs(store: DeskStore, job_name: str) -> DataFrame:
+    """The recorded runs of one job, empty and failed ones included; starts none."""
+    return store.read_all("runs", RUNS).where(F.col("job_name") == job_name)
+
+
 def run_sweep(
     spark: SparkSession,
     d: Desk,
@@ -181,11 +194,22 @@ def run_sweep(
     overdue_only: bool = True,
     job_name: str = "backlog_sweep",
     ledger: DataFrame | None = None,
+    run: str | None = None,
 ) -> SweepRun:
-    """One sweep with all its writes; see the module docstring."""
-    cap, wait = read_cap_and_wait(d.desk_parameters)
+    """One sweep with all its writes; see the module docstring.
+
+    ``run`` names the run where a replay must find its own writes again, as in a
+    stream. Otherwise every call is a run of its own and decides afresh. A run
+    whose settings can't be read is recorded as failed and writes nothing else.
+    """
+    rid = run or _new_run(store, run_id(job_name, as_of))
+    try:
+        cap, wait = read_cap_and_wait(d.desk_parameters)
+    except ValueError as error:
+        failed = (job_name, rid, as_of, "failed", 0, 0, 0, 0, str(error))
+        store.append("runs", spark.createDataFrame([failed], RUNS), rid)
+        raise
     ledger = d.ledger if ledger is None else ledger
-    rid = run_id(job_name, as_of)
     decisions = sweep_decisions(d, as_of, cap, wait if overdue_only else None, ledger)
     log = with_messages(decisions).select(F.lit(rid).alias("run_id"), *DECISION_LOG.names[1:])
     store.append("decision_log", log, rid)
@@ -204,6 +228,7 @@ def run_sweep(
         ts(as_of).alias("as_of"),
         F.lit("succeeded").alias("status"),
         *[F.col(c).cast("long") for c in ("candidates", "assigned", "pending", "isolated")],
+        F.lit(None).cast("string").alias("error"),
     )
     store.append("runs", record, rid)
     new_ledger = store.read_latest("ledger", LEDGER)
@@ -258,8 +283,11 @@ def main(argv: list[str] | None = None) -> None:
     as_of = dt.datetime.fromisoformat(args.as_of)
     d = desk(spark, args.tables)
     store = store_for(spark, args.tables, "backlog_sweep", per_application=False)
-    # Each scheduled run continues from the ledger the previous run published.
+    # Each run continues from the ledger the previous one published, and takes in
+    # what the desk has registered since; the highest state of a request wins.
     ledger = store.read_latest("ledger", LEDGER)
+    if ledger is not None:
+        ledger = reduce_ledger(ledger.unionByName(d.ledger.select(*ledger.columns)))
     run = run_sweep(spark, d, store, as_of, overdue_only=not args.all_pending, ledger=ledger)
     print(run.run_id)
 

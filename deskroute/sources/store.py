@@ -117,9 +117,12 @@ class DeskStore:
                 return self.spark.read.schema(schema).parquet(self._read_marker(table, marker))
         raise KeyError(f"{table} has no committed run {run_id}")
 
-    def read_all(self, table: str, schema: T.StructType) -> DataFrame:
-        """Union of every committed batch (empty when there is none)."""
-        paths = [self._read_marker(table, m) for m in self._markers(table)]
+    def read_all(
+        self, table: str, schema: T.StructType, without: str | None = None
+    ) -> DataFrame:
+        """Union of every committed batch but ``without`` (empty when there is none)."""
+        markers = [m for m in self._markers(table) if self._run_of(m) != without]
+        paths = [self._read_marker(table, m) for m in markers]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)

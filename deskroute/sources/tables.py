@@ -114,6 +114,10 @@ class Desk:
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
+    def with_tables(self, **tables: DataFrame) -> Desk:
+        """This desk with some of its tables replaced."""
+        return Desk(self.spark, self.tables_dir, {**self._cache, **tables})
+
 
 def load_desk(spark: SparkSession, tables_dir: str) -> Desk:
     return Desk(spark, tables_dir)

@@ -27,6 +27,7 @@ from deskroute.operators import intake as intake_ops
 from deskroute.operators.assignment import apply_assignments, complete_requests
 from deskroute.operators.matching import assign_in_order, rank_queue
 from deskroute.plans.completion import complete_and_backfill_run
+from deskroute.plans.common import run_id
 from deskroute.plans.sweep import RUNS, run_sweep
 from deskroute.schemas import COMPLETIONS, INTAKE, LEDGER, PRODUCT_REQUESTS, REQUESTS, SUPPORT_REQUESTS
 from deskroute.session import cut_lineage
@@ -155,10 +156,18 @@ def assign_batch(store: DeskStore, d: Desk, events: DataFrame, batch_id: int) ->
     arrivals = events.filter(F.col("event") == "arrival").select(*INTAKE.names)
     as_of = events.agg(F.max("received_at")).first()[0] or dt.datetime(1970, 1, 1)
 
-    finished = complete_and_backfill_run(store.spark, d, finishes, as_of, ledger=current_ledger(store, d))
+    # Freed capacity goes to the oldest request, registered before the stream or in it.
+    registered_so_far = d.requests.unionByName(store.read_all("requests", REQUESTS, without=rid))
+    finished = complete_and_backfill_run(
+        store.spark,
+        d.with_tables(requests=registered_so_far),
+        finishes,
+        as_of,
+        ledger=current_ledger(store, d),
+    )
     ledger = cut_lineage(finished.ledger)
 
-    fresh = undecided(store, arrivals)
+    fresh = undecided(store, arrivals, rid)
     judged = cut_lineage(
         intake_ops.judged_submissions(
             fresh, d.requests, d.desk_clients, d.product_types, d.support_types, d.products
@@ -214,7 +223,9 @@ def sweep_tick(store: DeskStore, d_loader, ticks: DataFrame, batch_id: int) -> N
     if row is None or row[0] is None:
         return
     d = d_loader()
-    run_sweep(store.spark, d, store, row[0], ledger=current_ledger(store, d), job_name="periodic_sweep")
+    name = "periodic_sweep"
+    ledger = current_ledger(store, d)
+    run_sweep(store.spark, d, store, row[0], ledger=ledger, job_name=name, run=run_id(name, row[0]))
 
 
 def start_periodic_sweep(

@@ -44,9 +44,13 @@ def batch_run_id(batch_id: int) -> str:
     return f"batch-{batch_id:010d}"
 
 
-def undecided(store: DeskStore, rows: DataFrame) -> DataFrame:
-    """Rows whose request id no earlier micro-batch has decided."""
-    decided = keys_present(store.read_all("intake_outcomes", OUTCOMES), rows, "request_id")
+def undecided(store: DeskStore, rows: DataFrame, batch: str) -> DataFrame:
+    """Rows whose request id no other micro-batch than ``batch`` has decided.
+
+    A replayed batch may have written its outcomes before it failed.
+    """
+    earlier = store.read_all("intake_outcomes", OUTCOMES, without=batch)
+    decided = keys_present(earlier, rows, "request_id")
     return rows.join(decided, "request_id", "left_anti")
 
 
@@ -55,7 +59,7 @@ def register_batch(store: DeskStore, d: Desk, rows: DataFrame, batch_id: int) ->
     rid = batch_run_id(batch_id)
     if rid in store.committed_runs("intake_outcomes"):
         return
-    fresh = undecided(store, rows.select(*INTAKE.names))
+    fresh = undecided(store, rows.select(*INTAKE.names), rid)
     judged = ops.judged_submissions(
         fresh, d.requests, d.desk_clients, d.product_types, d.support_types, d.products
     ).cache()

@@ -20,18 +20,15 @@ from deskroute.functions.clock import ts
 
 def feed_stream(
     spark: SparkSession,
-    folder: str,
+    path: str,
     table: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet files of one feed (``intake`` or ``completions``) in ``folder``."""
+    """Stream one feed (``intake`` or ``completions``) from a Parquet file or a folder of them."""
     reader = spark.readStream.schema(schemas.DESK_TABLES[table])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def heartbeat(spark: SparkSession, start: dt.datetime, every_minutes: int) -> DataFrame:

@@ -7,7 +7,7 @@ import os
 import random
 
 from brute_force import minute_sweeps as brute
-from conftest import data_root
+from table_folders import data_root
 from desk_builder import write_desk
 from deskroute.plans import simulation
 from deskroute.plans.common import SNAPSHOT_AS_OF, desk

@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import rows_of
-from conftest import data_root
+from table_folders import data_root
 from deskroute.plans import intake, streams
 from deskroute.plans.common import desk
 from deskroute.sources.store import DeskStore
@@ -139,3 +141,40 @@ def test_registration_restart_neither_loses_nor_repeats(spark, store_dir):
         )
     )
     assert rows_of(outcomes.select("request_id", "status")) == batch
+
+
+def test_a_feed_in_a_folder_gives_the_same_as_in_one_file(spark, store_dir):
+    import shutil
+
+    tables_dir = os.path.join(data_root(), "sf0.001")
+    parts = tempfile.mkdtemp(prefix="feed-parts-") + "/tables"
+    shutil.copytree(tables_dir, parts, ignore=shutil.ignore_patterns("intake.parquet", "documents*"))
+    spark.read.parquet(f"{tables_dir}/intake.parquet").repartition(3).write.parquet(
+        f"{parts}/intake.parquet"
+    )
+    whole = rows_of(streams.stream_register_intake(spark, tables_dir))
+    assert len(whole) > 0
+    assert rows_of(streams.stream_register_intake(spark, parts)) == whole
+
+
+def test_replay_after_a_failed_ledger_write_assigns_every_arrival(spark, store_dir, monkeypatch):
+    tables_dir = os.path.join(data_root(), "sf0.001")
+    d = desk(spark, tables_dir)
+    store = DeskStore(spark, tempfile.mkdtemp(prefix="stream-store-"))
+    events = desk_stream.desk_events(d.intake, d.completions.limit(0))
+    publish = DeskStore.publish
+
+    def fail_on_ledger(self, table, *args, **kwargs):
+        if table == "ledger":
+            raise OSError("the store is away")
+        return publish(self, table, *args, **kwargs)
+
+    monkeypatch.setattr(DeskStore, "publish", fail_on_ledger)
+    with pytest.raises(OSError):
+        desk_stream.assign_batch(store, d, events, 0)
+    monkeypatch.setattr(DeskStore, "publish", publish)
+    desk_stream.assign_batch(store, d, events, 0)
+    accepted = store.read_all("requests", d.requests.schema).select("request_id")
+    ledger = desk_stream.current_ledger(store, d)
+    assert accepted.count() > 0
+    assert accepted.join(ledger, "request_id", "left_anti").count() == 0
