@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from deskroute.llm.words import blocks, find_words
 
 SHRINKAGE = 0.05
+_BLOCK_BYTES = 1 << 20  # statistics need some forty times a block's memory
 ACCEPT_FROM = 0.3
 _KINDS = 8
 _KIND = np.full(256, 6, np.uint8)  # other symbols
@@ -114,7 +115,7 @@ def _moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
+    for block in blocks(batches, size=_BLOCK_BYTES):
         rows = pa.array(list(statistics(block["text"])), pa.list_(pa.float64()))
         yield pa.RecordBatch.from_arrays([block["doc_id"], rows], ["doc_id", "features"])
 
@@ -169,7 +170,7 @@ def quality_score(model: Discriminant, text: Column | str) -> Column:
 
     def score(texts: pa.Array) -> pa.Array:
         rows = pa.RecordBatch.from_arrays([texts], ["text"])
-        parts = [model.score(statistics(b["text"])) for b in blocks(iter([rows]))]
+        parts = [model.score(statistics(b["text"])) for b in blocks(iter([rows]), size=_BLOCK_BYTES)]
         return pa.array(np.concatenate(parts) if parts else [], pa.float64())
 
     return F.arrow_udf(score, "double")(text)
