@@ -1,49 +1,55 @@
-"""Document fingerprints that add up, from built-in column functions only.
+"""Document fingerprints that add up, from built-in DataFrame functions only.
 
 A text is cut into paragraphs, and long paragraphs after every few words. Each
 piece hashes to a wide vector of bits; a fingerprint is the sum of these vectors,
-each lane modulo 2^20. Sums don't depend on order, so texts of the same pieces
+each lane modulo 2^30. Sums don't depend on order, so texts of the same pieces
 have the same fingerprint, and a paragraph can be added or taken away without
 reading the rest. Read as sums of plus and minus ones, two fingerprints' lanes
 also tell how much the texts share: their cosine estimates that of the pieces'
 counts.
 
-A fingerprint is an array of longs: three lanes in each, 21 bits apart so that a
+A fingerprint is an array of longs: two lanes in each, 31 bits apart so that a
 free bit takes the carry, and at the end the number of pieces.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PIECE_WORDS = 5
 SEEDS = (1, 2)
-_SHIFTS = 21
-_FIRST_BITS = 1 | 1 << 21 | 1 << 42
-_LANES = _FIRST_BITS * (2**20 - 1)
+_SHIFTS = 31
+_FIRST_BITS = 1 | 1 << 31
+_LANES = _FIRST_BITS * (2**30 - 1)
 _PIECE = rf"(?:[^\s]++[^\S\n]*+){{1,{PIECE_WORDS}}}+\n*+|\s++"
 
 
-def fingerprint(text: Column | str) -> Column:
-    """The fingerprint of a text; null counts as empty, which has no pieces."""
-    text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
-    pieces = F.regexp_extract_all(text, F.lit(_PIECE), F.lit(0))
+def fingerprints(texts: DataFrame, key: list[str], text: str = "text") -> DataFrame:
+    """The columns of ``key`` and ``fingerprint``, one row for each distinct key.
 
-    def lane(hashes: Column, shift: int) -> Column:
-        return F.aggregate(
-            hashes,
-            F.lit(0).cast("long"),
-            lambda total, h: (total + F.shiftrightunsigned(h, shift).bitwiseAND(F.lit(_FIRST_BITS)))
-            .bitwiseAND(F.lit(_LANES)),
-        )
-
-    def hashes(seed: int) -> Column:
-        return F.transform(pieces, lambda piece: F.xxhash64(piece, F.lit(seed)))
-
-    hashed = F.array(*map(hashes, SEEDS))
-    vectors = F.transform(hashed, lambda h: F.array(*[lane(h, i) for i in range(_SHIFTS)]))
-    return F.concat(F.flatten(vectors), F.array(F.size(pieces).cast("long")))
+    Null texts count as empty, which have no pieces: all their lanes are 0. Rows
+    that share a key, null keys too, count as parts of one text. Other columns are
+    left out. Pieces are summed where they are cut, so only sums are shuffled.
+    """
+    keys = [F.col(c).alias(f"key{i}") for i, c in enumerate(key)]
+    pieces = texts.select(
+        *keys, F.explode_outer(F.regexp_extract_all(text, F.lit(_PIECE), F.lit(0))).alias("piece")
+    )
+    hashes = [
+        F.when(F.col("piece").isNotNull(), F.xxhash64("piece", F.lit(seed))).alias(f"hash{seed}")
+        for seed in SEEDS
+    ]
+    sums = {
+        f"sum{seed}_{i}": F.sum(F.shiftrightunsigned(f"hash{seed}", i).bitwiseAND(F.lit(_FIRST_BITS)))
+        for seed in SEEDS
+        for i in range(_SHIFTS)
+    } | {"pieces": F.count("piece")}
+    groups = pieces.select("*", *hashes).groupBy(*[f"key{i}" for i in range(len(key))])
+    lanes = [F.coalesce(F.col(name), F.lit(0)).bitwiseAND(F.lit(_LANES)) for name in sums]
+    return groups.agg(*[total.alias(name) for name, total in sums.items()]).select(
+        *[F.col(f"key{i}").alias(c) for i, c in enumerate(key)], F.array(*lanes).alias("fingerprint")
+    )
 
 
 def added(one: Column | str, other: Column | str) -> Column:
@@ -53,7 +59,7 @@ def added(one: Column | str, other: Column | str) -> Column:
 
 def removed(whole: Column | str, part: Column | str) -> Column:
     """The fingerprint of a text after the pieces of ``part`` are taken out."""
-    guards = F.lit(_FIRST_BITS << 20)
+    guards = F.lit(_FIRST_BITS << 30)
     return F.zip_with(
         whole, part, lambda a, b: (a.bitwiseOR(guards) - b).bitwiseAND(F.lit(_LANES))
     )
@@ -70,8 +76,8 @@ def signed_lanes(print_: Column | str) -> Column:
     lanes = F.transform(
         F.slice(print_, 1, _SHIFTS * len(SEEDS)),
         lambda v: F.array(*[
-            (F.shiftright(v, at).bitwiseAND(F.lit(2**20 - 1)) * 2 - count).cast("double")
-            for at in (0, 21, 42)
+            (F.shiftright(v, at).bitwiseAND(F.lit(2**30 - 1)) * 2 - count).cast("double")
+            for at in (0, 31)
         ]),
     )
     return F.flatten(lanes)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from deskroute.llm.archives import lay_out, locate_damage, merkle_tree, warc_record
 from deskroute.llm.chat import escape, format_conversations, read_back, unescape
 from deskroute.llm.exact_duplicates import exact_duplicates
-from deskroute.llm.fingerprints import added, fingerprint, likeness, removed, signed_lanes
+from deskroute.llm.fingerprints import added, fingerprints, likeness, removed, signed_lanes
 from deskroute.llm.language_model import Markov, score_texts
 from deskroute.llm.near_duplicates import near_duplicates
 from deskroute.llm.packing import hilbert_keys, pack_documents
@@ -182,19 +182,23 @@ def test_conversations_are_read_back_whole(spark):
     assert read_back(format_conversations(table.where("false"), path)).count() == 0
 
 
-def test_fingerprints_add_up(spark, docs):
+def test_fingerprints_add_up(spark, docs, empty):
     a, b = "first paragraph\n", "second one of more than five words\n"
-    row = spark.range(1).select(
-        (fingerprint(F.lit(a + b)) == fingerprint(F.lit(b + a))).alias("order"),
-        (added(fingerprint(F.lit(a)), fingerprint(F.lit(b))) == fingerprint(F.lit(a + b))).alias("sum"),
-        (removed(fingerprint(F.lit(a + b)), fingerprint(F.lit(b))) == fingerprint(F.lit(a))).alias("less"),
-        (fingerprint(F.lit(a)) == fingerprint(F.lit(b))).alias("same"),
-    ).first()
-    assert (row["order"], row["sum"], row["less"], row["same"]) == (True, True, True, False)
-    lanes = docs.select("doc_id", signed_lanes(fingerprint("text")).alias("v"))
+    texts = {"a": a, "b": b, "ab": a + b, "ba": b + a, "none": "", "null": None}
+    rows = [*texts.items(), ("parts", a), ("parts", b), (None, a)]
+    prints = fingerprints(spark.createDataFrame(rows, "id string, text string"), ["id"])
+    found = {r[0]: r[1] for r in prints.collect()}
+    assert found["ab"] == found["ba"] == found["parts"] != found["a"] == found[None] != found["b"]
+    assert set(found["none"] + found["null"]) == {0}
+    one, two = (prints.where(F.col("id") == x).select(F.col("fingerprint").alias(x)) for x in ("ab", "b"))
+    both = one.join(two).select(added("ab", "b").alias("more"), removed("ab", "b").alias("less"))
+    assert both.select(removed("more", "less")).first()[0] == [2 * v for v in found["b"]]
+    assert both.first()["less"] == found["a"]
+    lanes = fingerprints(docs, ["doc_id"]).select("doc_id", signed_lanes("fingerprint").alias("v"))
     near = lanes.alias("a").join(lanes.alias("b"), F.expr("a.doc_id = 7 AND b.doc_id IN (7, 8, 10)"))
     found = {r[0]: r[1] for r in near.select("b.doc_id", likeness("a.v", "b.v")).collect()}
     assert found[7] == 1 and found[8] > 0.9 and found[10] < 0.5
+    assert fingerprints(empty, ["doc_id"]).count() == 0
 
 
 def test_audit_finds_exactly_the_damaged_records(spark):
