@@ -37,7 +37,8 @@ def flag_known(rows: DataFrame, key: str, parent_keys: DataFrame, flag: str) ->
     which returns at most about ``1 / HOT_KEY_SHARE`` candidates. Rows of a
     hot key are salted over as many buckets as there are shuffle partitions
     and only those few parent keys are replicated once per bucket, so the
-    single shuffle join stays balanced; other rows keep salt 0.
+    single shuffle join stays balanced. Rows without a key match nothing and are
+    spread the same way; other rows keep salt 0.
     """
     spark = rows.sparkSession
     salts = shuffle_partitions(spark)
@@ -48,7 +49,7 @@ def flag_known(rows: DataFrame, key: str, parent_keys: DataFrame, flag: str) ->
     )
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.lit(salts))
     salted = rows.join(hot_keys, key, "left").withColumn(
-        "_salt", F.when(F.col("_hot"), spread).otherwise(F.lit(0)).cast("long")
+        "_salt", F.when(F.col("_hot") | F.col(key).isNull(), spread).otherwise(F.lit(0)).cast("long")
     )
     parent_salts = (
         parents.join(hot_keys, key, "left")
