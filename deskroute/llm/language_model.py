@@ -3,10 +3,11 @@
 Hidden states emit word classes, and a class emits its words by how often the
 corpus holds them. A word's class is the checksum of its last three bytes, which
 is short words themselves and endings of long ones; so the model is of fixed
-size while word counts follow the corpus. Baum-Welch starts from a small sample
-and then makes full passes: each partition sums the expected state changes and
-emissions of its documents, Spark adds them up, and the next model is made from
-the totals. The scaled forward recursion gives a text's exact likelihood.
+size while word counts follow the corpus. Every Baum-Welch pass covers all texts:
+each partition sums the expected state changes and emissions of its documents,
+Spark adds them up, and the next model is made from the totals, until the texts'
+likelihood stops rising. The scaled forward recursion gives a text's exact
+likelihood.
 
 Word counts are looked up in two ways. At most ``FREQUENT`` words can each make
 up one in ``FREQUENT`` tokens; these are broadcast. Rarer words are joined.
@@ -31,9 +32,7 @@ from deskroute.session import cut_lineage
 STATES = 8
 CLASSES = 4096
 END = CLASSES  # the class of the end token, which closes every text
-SAMPLE_TEXTS = 2000
-SAMPLE_PASSES = 12
-FULL_PASSES = 2
+LEAST_GAIN = 1e-5
 FREQUENT = 1 << 20
 SMOOTHING = 0.1
 _CLASS_BYTES = 3
@@ -59,7 +58,7 @@ class Markov:
     @classmethod
     def from_counts(cls, counts: np.ndarray, states: int = STATES) -> Markov:
         """The model that expected counts make most likely, lightly smoothed."""
-        first, change, emit = np.split(counts, [states, states + states * states])
+        first, change, emit = np.split(counts[:-1], [states, states + states * states])
         change = change.reshape(states, states) + 0.1
         emit = emit.reshape(CLASSES + 1, states)
         emit = emit + 0.1 * (emit.sum(axis=1, keepdims=True) + 1) / (emit.sum() + CLASSES + 1)
@@ -68,57 +67,74 @@ class Markov:
             first / first.sum(), change / change.sum(axis=1, keepdims=True), emit / emit.sum(axis=0)
         )
 
-    def forward(self, classes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _advance(self, seen: np.ndarray, bounds: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """State probabilities after each token and its probability given those before, by step."""
+        states, scale = np.empty_like(seen), np.empty(seen.shape[1], seen.dtype)
+        ahead = np.broadcast_to(self.first[:, None], (len(self.first), max(np.diff(bounds), default=0)))
+        for a, b in zip(bounds, bounds[1:]):
+            now = seen[:, a:b] * ahead[:, : b - a]
+            total = now.sum(axis=0)
+            now /= total
+            states[:, a:b], scale[a:b] = now, total
+            ahead = self.change.T @ now
+        return states, scale
+
+    def forward(self, classes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """State probabilities after each token, and each token's probability given those before.
 
         ``classes`` holds the texts' tokens back to back. All texts advance
         together, longest first, so each step is one small matrix product.
         """
-        order, active = _steps(offsets)
-        heads = offsets[:-1][order]
-        states = np.empty((len(classes), len(self.first)), self.emit.dtype)
-        scale = np.empty(len(classes))
-        ahead = np.broadcast_to(self.first, (len(heads), len(self.first)))
-        for step, n in enumerate(active):
-            at = heads[:n] + step
-            now = ahead[:n] * self.emit[classes[at]]
-            total = now.sum(axis=1)
-            now /= total[:, None]
-            states[at], scale[at] = now, total
-            ahead = now @ self.change
-        return states, scale
+        places, bounds = _steps(offsets)
+        by_step = np.empty_like(classes)
+        by_step[places] = classes
+        states, scale = self._advance(self.emit.T[:, by_step], bounds)
+        return states.T[places], scale[places]
 
     def expected_counts(self, classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Expected first states, state changes and emissions of some texts, in one array."""
-        forward, scale = self.forward(classes, offsets)
-        order, active = _steps(offsets)
-        heads = offsets[:-1][order]
+        """Expected first states, state changes and emissions of some texts, in one array.
+
+        Its last value is the texts' log10 probability by this model.
+        """
+        places, bounds = _steps(offsets)
+        by_step = np.empty_like(classes)
+        by_step[places] = classes
+        seen = np.take(np.ascontiguousarray(self.emit.T), by_step, axis=1)
+        shares, scale = self._advance(seen, bounds)
         change = np.zeros(self.change.shape)
-        shares = forward  # turned into posteriors from the last token backwards
-        behind = np.ones((len(heads), len(self.first)), self.emit.dtype)
-        for step in range(len(active) - 1, 0, -1):
-            at = heads[: active[step]] + step
-            back = behind[: len(at)]
-            seen = self.emit[classes[at]] * back / scale[at, None]
-            change += forward[at - 1].T @ seen
-            shares[at] *= back
-            behind[: len(at)] = seen @ self.change.T
-        shares[heads] *= behind
-        states = len(self.first)
-        emit = np.column_stack(
-            [np.bincount(classes, shares[:, s], CLASSES + 1) for s in range(states)]
-        )
+        behind = np.ones((len(self.first), len(offsets) - 1), self.emit.dtype)
+        # The states' shares become posteriors from the last token backwards.
+        for step in range(len(bounds) - 2, 0, -1):
+            a, b = bounds[step], bounds[step + 1]
+            back, before = behind[:, : b - a], bounds[step - 1]
+            after = seen[:, a:b] * back
+            after /= scale[a:b]
+            change += shares[:, before : before + b - a] @ after.T
+            shares[:, a:b] *= back
+            behind[:, : b - a] = self.change @ after
+        heads = shares[:, : len(offsets) - 1]
+        heads *= behind
+        emit = np.column_stack([np.bincount(by_step, s, CLASSES + 1) for s in shares])
+        likelihood = np.log10(scale).sum(dtype=np.float64)
         return np.concatenate(
-            (shares[heads].sum(axis=0), (change * self.change).ravel(), emit.ravel())
+            (heads.sum(axis=1), (change * self.change).ravel(), emit.ravel(), [likelihood])
         )
 
 
 def _steps(offsets: np.ndarray) -> tuple[np.ndarray, list[int]]:
-    """Texts ordered longest first, and how many are still going at each step."""
+    """Each token's place when all texts' first tokens come first, then all second ones, and so on.
+
+    Within a step the longest texts come first. Also returns where each step starts and ends.
+    """
     lengths = np.diff(offsets)
     order = np.argsort(-lengths, kind="stable")
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
     longest = int(lengths.max(initial=0))
-    return order, np.searchsorted(-lengths[order], -np.arange(longest), "left").tolist()
+    active = np.searchsorted(-lengths[order], -np.arange(longest), "left")
+    bounds = np.concatenate(([0], np.cumsum(active)))
+    step = np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
+    return bounds[step] + np.repeat(rank, lengths), bounds.tolist()
 
 
 def _classes(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
@@ -169,15 +185,13 @@ def _expect(batches: Iterator[pa.RecordBatch], model: Markov) -> Iterator[pa.Rec
 
 
 def _train(texts: DataFrame) -> Markov:
+    """Passes over all texts until one raises a token's log10 probability by less than ``LEAST_GAIN``."""
     classes = cut_lineage(texts.select("text").mapInArrow(_as_classes, "classes binary"))
-    sample = classes.orderBy(F.xxhash64("classes")).limit(SAMPLE_TEXTS).toArrow()["classes"]
-    model = Markov.start()
-    if not len(sample):
-        return model
-    tokens = _unpack(sample.combine_chunks())
-    for _ in range(SAMPLE_PASSES):
-        model = Markov.from_counts(model.expected_counts(*tokens))
-    for _ in range(FULL_PASSES):
+    # Every task sends a whole set of counts, so there are no more tasks than keep the cores busy.
+    classes = classes.coalesce(2 * texts.sparkSession.sparkContext.defaultParallelism)
+    n_tokens = classes.agg(F.sum(F.octet_length("classes")) / 2).first()[0]
+    model, before = Markov.start(), -np.inf
+    while n_tokens:
         sums = (
             classes.mapInArrow(partial(_expect, model=model), "place long, value double")
             .groupBy("place").agg(F.sum("value").alias("value")).toArrow()
@@ -185,6 +199,9 @@ def _train(texts: DataFrame) -> Markov:
         counts = np.zeros(len(sums))
         counts[sums["place"].to_numpy()] = sums["value"].to_numpy()
         model = Markov.from_counts(counts)
+        if counts[-1] - before < LEAST_GAIN * n_tokens:
+            break
+        before = counts[-1]
     return model
 
 

@@ -15,7 +15,7 @@ from deskroute.llm.archives import lay_out, locate_damage, merkle_tree, warc_rec
 from deskroute.llm.chat import escape, format_conversations, read_back, unescape
 from deskroute.llm.exact_duplicates import exact_duplicates
 from deskroute.llm.fingerprints import added, fingerprints, likeness, removed, signed_lanes
-from deskroute.llm.language_model import Markov, score_texts
+from deskroute.llm.language_model import LEAST_GAIN, STATES, Markov, score_texts
 from deskroute.llm.near_duplicates import near_duplicates
 from deskroute.llm.packing import hilbert_keys, pack_documents
 from deskroute.llm.passages import remove_repeated_passages
@@ -144,6 +144,7 @@ def test_forward_recursion_sums_over_all_state_paths():
     _, scale = model.forward(classes, np.array([0, 4]))
     assert np.isclose(np.prod(scale), total)
     counts = model.expected_counts(classes, np.array([0, 4]))
+    assert np.isclose(counts[-1], np.log10(total))
     assert np.isclose(counts[:2].sum(), 1) and np.isclose(counts[2:6].sum(), 3)
 
 
@@ -155,6 +156,19 @@ def test_language_model_scores_every_text(docs, empty):
     assert score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_every_training_pass_covers_all_texts(spark, monkeypatch):
+    # Made-up texts: two kinds, one of them 2,500 copies of a single line.
+    texts = ["red green blue"] * 2500 + [f"n{i % 7} m{i % 5} k{i % 3}" for i in range(1500)]
+    made = []
+    from_counts = Markov.from_counts
+    monkeypatch.setattr(Markov, "from_counts", lambda counts: made.append(counts) or from_counts(counts))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    score_texts(table, F.lit(True))
+    assert len(made) > 2
+    assert all(np.isclose(counts[:STATES].sum(), len(texts)) for counts in made)
+    assert made[-1][-1] - made[-2][-1] < LEAST_GAIN * 4 * len(texts)
+
+
 def test_quality_separates_held_out_texts(spark, empty):
     rng = np.random.default_rng(1)
     good = lambda: " ".join(rng.choice(["plain", "words", "of", "a", "text."], rng.integers(5, 60)))
