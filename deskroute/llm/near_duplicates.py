@@ -1,8 +1,9 @@
 """Near-duplicate documents by MinHash, sequential Bayesian pruning and exact checks.
 
 1. Every document becomes its set of word shingles, sketched as a MinHash
-   signature. Documents with equal sets form one class; only the class's
-   smallest id goes on, so thousands of copies cost one entry.
+   signature. Documents with equal sets form one class; only one row of a class
+   goes on, so thousands of copies cost one entry. Classes are known by the hash
+   of their set: document ids may be null or repeated, and link nothing.
 2. Signatures are cut into bands. Classes that share a band are candidates;
    classes joined by any chain of candidates form a neighbourhood.
 3. A neighbourhood's texts travel once to the task that compares them.
@@ -29,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskroute.llm.components import connected_components
+from deskroute.llm.rows import ROW, with_row_keys
 from deskroute.llm.words import blocks, find_words, mix, shingle_sets
 from deskroute.session import cut_lineage
 
@@ -36,7 +38,7 @@ BANDS, ROWS_PER_BAND = 32, 5
 HASHES = BANDS * ROWS_PER_BAND
 NO_ID = 2**63 - 1  # stands for a null document id while documents are compared
 _BATCH = 32  # hashes compared between two prunings
-_SKETCH = "id long, n_shingles long, set_key binary, bands array<long>"
+_SKETCH = f"id long, {ROW} long, n_shingles long, node long, bands array<long>"
 
 
 @cache
@@ -58,18 +60,18 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 def _sketch(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
     band = mix(np.arange(BANDS, dtype=np.uint64))
     for block in blocks(batches):
-        sizes, keys, bands = [], [], []
+        sizes, nodes, bands = [], [], []
         for shingles in shingle_sets(find_words(block["text"], lower=True), words):
             sizes.append(len(shingles))
-            keys.append(xxhash.xxh3_128_digest(shingles.tobytes()))
+            nodes.append(xxhash.xxh3_64_intdigest(shingles.tobytes()))
             folded = band
             for row in signature(shingles).reshape(BANDS, ROWS_PER_BAND).T:
                 folded = mix(folded + row)
             bands.append(folded.view(np.int64) if len(shingles) else [])
         yield pa.RecordBatch.from_arrays(
-            [block["id"], pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
-             pa.array(bands, pa.list_(pa.int64()))],
-            ["id", "n_shingles", "set_key", "bands"],
+            [block["id"], block[ROW], pa.array(sizes, pa.int64()),
+             pa.array(np.array(nodes, np.uint64).view(np.int64)), pa.array(bands, pa.list_(pa.int64()))],
+            ["id", ROW, "n_shingles", "node", "bands"],
         )
 
 
@@ -98,7 +100,7 @@ def least_matches(threshold: float, miss: float) -> tuple[int, ...]:
 
 def _connect(table: pa.Table, words: int, percent: int, miss: float) -> pa.Table:
     """Links that connect the similar documents of one pair of blocks."""
-    ids = table["id"].to_numpy()
+    ids = table["node"].to_numpy()
     sets = [s for b in blocks(iter(table.to_batches()))
             for s in shingle_sets(find_words(b["text"], lower=True), words)]
     signatures = np.array([signature(s) for s in sets])
@@ -146,23 +148,28 @@ def near_duplicates(
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Letters
     A-Z are folded. A text shorter than ``words`` words is one shingle. Returns
     one row for each input row: doc_id, n_shingles, component_id (the smallest
-    doc_id reachable over links, itself included) and kept (doc_id is that
-    smallest one). Null, empty and blank texts have no shingles and are linked
-    with nothing. Rows that repeat a doc_id count as one document when links are
-    followed. A null doc_id ranks after all others and is returned as null.
+    doc_id reachable over links, itself included) and kept (true for one row of
+    each group, which has that smallest doc_id), and the row keys if ``docs`` has
+    them. Null, empty and blank texts have no shingles and are linked with
+    nothing. Rows are linked by their texts alone, also where a doc_id is null or
+    repeated. A null doc_id ranks after all others and is returned as null.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), "text")
+    keys = [ROW] if ROW in docs.columns else []
+    texts = (docs if keys else with_row_keys(docs)).select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), ROW, "text"
+    )
     sketched = cut_lineage(texts.mapInArrow(partial(_sketch, words=words), _SKETCH))
 
-    classes = sketched.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("first"))
+    classes = cut_lineage(
+        sketched.where("n_shingles > 0").groupBy("node").agg(F.min(F.struct("id", ROW)).alias("first"))
+    )
+    chosen = classes.select("node", f"first.{ROW}")
     banded = cut_lineage(
-        sketched.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
-        .select("id", F.explode("bands").alias("band"))
+        sketched.join(chosen.select(ROW), ROW, "left_semi").select("node", F.explode("bands").alias("band"))
     )
-    shared = banded.groupBy("band").agg(F.min("id").alias("b"), F.max("id").alias("last"))
+    shared = banded.groupBy("band").agg(F.min("node").alias("b"), F.max("node").alias("last"))
     candidates = banded.join(shared.where("b < last").drop("last"), "band")
-    near = cut_lineage(connected_components(candidates.selectExpr("id AS a", "b")))
+    near = cut_lineage(connected_components(candidates.selectExpr("node AS a", "b")))
 
     # Blocks of a neighbourhood are drawn by hash, so their sizes are even.
     count = near.groupBy("component").agg(
@@ -176,23 +183,24 @@ def near_duplicates(
         lambda other: F.struct(F.least("block", other).alias("i"), F.greatest("block", other).alias("j")),
     )
     compared = (
-        texts.join(placed.withColumnRenamed("node", "id"), "id")
-        .select("id", "text", "component", F.explode(pairs).alias("pair"))
+        texts.join(placed.join(chosen, "node"), ROW)
+        .select("node", "text", "component", F.explode(pairs).alias("pair"))
         .groupBy("component", "pair")
         .applyInArrow(
             lambda t: _connect(t, words, percent, miss), "a long, b long"
         )
     )
-    linked = connected_components(compared)
-
-    labels = classes.join(linked.withColumnRenamed("node", "first"), "first", "left").select(
-        "set_key", F.coalesce("component", "first").alias("component")
+    linked = connected_components(compared).join(classes, "node")
+    least = linked.groupBy("component").agg(F.min("first").alias("least"))
+    labels = classes.join(linked.join(least, "component").select("node", "least"), "node", "left").select(
+        "node", F.coalesce("least", "first").alias("least")
     )
-    result = sketched.drop("bands").join(labels, "set_key", "left")
-    component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("id"))
+    result = sketched.drop("bands").join(labels, "node", "left")
+    alone = F.col("n_shingles") == 0
     return result.select(
         F.nullif("id", F.lit(NO_ID)).alias("doc_id"),
         "n_shingles",
-        F.nullif(component, F.lit(NO_ID)).alias("component_id"),
-        (F.col("id") == component).alias("kept"),
+        F.nullif(F.when(alone, F.col("id")).otherwise(F.col("least.id")), F.lit(NO_ID)).alias("component_id"),
+        (alone | (F.col(ROW) == F.col(f"least.{ROW}"))).alias("kept"),
+        *keys,
     )

@@ -74,6 +74,15 @@ def test_near_duplicates_are_components_of_exact_links(docs, empty, block_rows):
     assert near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_are_not_linked_by_null_or_repeated_ids(spark):
+    a, b = (" ".join(f"{x}{i}" for i in range(60)) for x in "ab")
+    rows = [(1, a), (2, b), (None, a + " end"), (None, b + " end"), (9, a + " z"), (9, b + " z"), (None, "")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0, r["kept"]) for r in found) == [
+        (0, 0, True), (0, 1, False), (0, 2, False), (1, 1, True), (2, 2, True), (9, 1, False), (9, 2, False),
+    ]
+
+
 @pytest.mark.parametrize("window", [2, 13])
 def test_repeated_passages_go_and_the_rest_stays(docs, empty, window):
     first = {}
