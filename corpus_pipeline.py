@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from deskroute.llm.near_duplicates import near_duplicates
 from deskroute.llm.packing import pack_documents
 from deskroute.llm.passages import remove_repeated_passages
 from deskroute.llm.quality import ACCEPT_FROM, fit_quality, quality_score
+from deskroute.llm.rows import ROW, with_row_keys
 from deskroute.session import shared_root
 
 PASSAGE_WORDS = 50
@@ -28,18 +30,22 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     return docs.where(quality_score(model, "text") >= ACCEPT_FROM)
 
 
-def _without(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    return docs.join(groups.where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti")
+def _kept(docs: DataFrame, find_groups: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``find_groups`` keeps: one of each group, whatever their ids."""
+    rows = with_row_keys(docs)
+    dropped = find_groups(rows).where(~F.col("kept")).select(F.col(ROW).alias("key"), F.col("doc_id").alias("id"))
+    same = (F.col(ROW) == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id"))
+    return rows.join(dropped, same, "left_anti").select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the newest of identical texts."""
-    return _without(docs, exact_duplicates(docs, keep="largest")).select(docs.columns)
+    return _kept(docs, lambda rows: exact_duplicates(rows, keep="largest"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles."""
-    return _without(docs, near_duplicates(docs)).select(docs.columns)
+    return _kept(docs, near_duplicates)
 
 
 def cut_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Texts are dealt to partitions by length and content hash and arrive sorted by
 them. A partition inserts each text's full bytes into a compressed radix trie
-whose terminal nodes hold the owner (the smallest or largest document id seen)
-and the number of rows. Every (length, hash) pair is a subtree of its own. Since
+whose terminal nodes hold the owner (the row with the smallest or largest document
+id seen) and the number of rows. Every (length, hash) pair is a subtree of its own. Since
 arrivals are sorted, all subtrees but the newest are finished; once a partition
 holds more than ``SPILL_BYTES``, they are written out and dropped.
 
@@ -21,10 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskroute.llm.rows import ROW
 from deskroute.llm.words import blocks
 
 SPILL_BYTES = 32 << 20
-_ENTRY = "n_bytes int, digest binary, text binary, owner long, n long"
+_ENTRY = "n_bytes int, digest binary, text binary, owner long, owner_row long, n long"
+Owner = tuple[int | None, int]  # a row's document id and its key
 
 
 class Node:
@@ -32,7 +34,7 @@ class Node:
 
     __slots__ = ("children", "label", "n", "owner")
 
-    def __init__(self, label: bytes, owner: int | None = None, n: int = 0):
+    def __init__(self, label: bytes, owner: Owner | None = None, n: int = 0):
         self.label, self.owner, self.n = label, owner, n
         self.children: dict[int, Node] = {}
 
@@ -44,7 +46,7 @@ class Trie:
         self.root = Node(b"")
         self.choose = choose
 
-    def insert(self, text: bytes, owner: int | None, n: int = 1) -> bool:
+    def insert(self, text: bytes, owner: Owner, n: int = 1) -> bool:
         """Count ``n`` more rows of ``text``; true if it was not there before."""
         node, at = self.root, 0
         while at < len(text):
@@ -62,11 +64,11 @@ class Trie:
             node.children[text[at]] = fork
             node, at = fork, at + shared
         new = node.n == 0
-        known = [x for x in (node.owner, owner) if x is not None]
-        node.owner, node.n = self.choose(known) if known else None, node.n + n
+        known = [x for x in (node.owner, owner) if x is not None and x[0] is not None]
+        node.owner, node.n = self.choose(known) if known else node.owner or owner, node.n + n
         return new
 
-    def terminals(self) -> Iterator[tuple[bytes, int | None, int]]:
+    def terminals(self) -> Iterator[tuple[bytes, Owner, int]]:
         """Every text with its owner and count, without recursion."""
         stack = [(self.root, b"")]
         while stack:
@@ -78,10 +80,10 @@ class Trie:
 
 
 def _entries(rows: list[tuple]) -> pa.RecordBatch:
-    kinds = (pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int64())
+    kinds = (pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
     return pa.RecordBatch.from_arrays(
         [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)],
-        ["n_bytes", "digest", "text", "owner", "n"],
+        ["n_bytes", "digest", "text", "owner", "owner_row", "n"],
     )
 
 
@@ -101,19 +103,20 @@ def _own(
             found = list(tries.pop(key).terminals())
             if len(found) > 1 and not texts:
                 raise ValueError("different texts share a length and a SHA-256 digest")
-            rows += [(*key, text if texts else None, owner, n) for text, owner, n in found]
+            rows += [(*key, text if texts else None, *owner, n) for text, owner, n in found]
         return _entries(rows)
 
     held = 0
     for block in blocks(batches):
-        for size, digest, text, owner, n in zip(*(block[c].to_pylist() for c in block.schema.names)):
+        columns = (block[c].to_pylist() for c in block.schema.names)
+        for size, digest, text, owner, row, n in zip(*columns):
             key = size, digest
             if key not in tries:
                 if held > limit and not texts:
                     yield spill(list(tries))
                     held = 0
                 tries[key] = Trie(choose)
-            if tries[key].insert(text, owner, n):
+            if tries[key].insert(text, (owner, row), n):
                 held += size
         if texts:
             yield spill(list(tries))
@@ -127,18 +130,25 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     text counts as empty. Returns one row for each input row: doc_id, keep_id
     (the ``smallest`` or ``largest`` doc_id among equal texts), group_size,
     kept, text_sha256 and n_bytes. Rows that repeat the doc_id that stays are
-    all marked kept. A null doc_id stays only if its group has no other.
+    all marked kept, unless ``docs`` has row keys: then one row of each group is
+    kept, and the keys are returned too. A null doc_id stays only if its group
+    has no other.
     """
+    keys = [ROW] if ROW in docs.columns else []
     choose = {"smallest": min, "largest": max}[keep]
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text")).select(
-        "doc_id", "text", F.octet_length("text").alias("n_bytes"), F.sha2("text", 256).alias("sha")
+    row = F.col(ROW) if keys else F.lit(0).cast("long")
+    rows = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), row.alias(ROW), text.alias("text")
+    ).select(
+        "doc_id", ROW, "text", F.octet_length("text").alias("n_bytes"), F.sha2("text", 256).alias("sha")
     )
     entries = rows.select(
         "n_bytes",
         F.unhex("sha").alias("digest"),
         F.col("text").cast("binary").alias("text"),
         F.col("doc_id").alias("owner"),
+        F.col(ROW).alias("owner_row"),
         F.lit(1).cast("long").alias("n"),
     )
     owners = (
@@ -150,6 +160,7 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
             "n_bytes",
             F.lower(F.hex("digest")).alias("sha"),
             F.col("owner").alias("keep_id"),
+            "owner_row",
             F.col("n").alias("group_size"),
         )
     )
@@ -157,7 +168,8 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
         "doc_id",
         "keep_id",
         "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col(ROW) == F.col("owner_row"))).alias("kept"),
         F.col("sha").alias("text_sha256"),
         "n_bytes",
+        *keys,
     )
