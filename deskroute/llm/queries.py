@@ -12,12 +12,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskroute.llm.exact_duplicates import exact_duplicates
+from deskroute.llm.filter_audit import COPY, audit_filters
 from deskroute.llm.language_model import score_texts
 from deskroute.llm.near_duplicates import near_duplicates
 from deskroute.llm.packing import pack_documents
 from deskroute.llm.passages import remove_repeated_passages
+from deskroute.llm.periodic_runs import collapse_runs
 from deskroute.llm.pieces import decode_pieces, encode_pieces
 from deskroute.llm.quality import ACCEPT_FROM, fit_quality, quality_score
+from deskroute.llm.text_counts import text_counts
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -84,3 +87,44 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log probability of every text by a model learnt from nine folds in ten."""
     scores = score_texts(read_table(spark, tables_dir, "documents"), training=_fold(10) != 0)
     return scores.select("doc_id", (_fold(10) == 0).alias("held_out"), *scores.columns[1:])
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs, its longest one, and what stays without the repeats."""
+    found = docs.select("doc_id", collapse_runs("text").alias("found")).select("doc_id", "found.*")
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    best = F.array_max(
+        F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period")))
+    )
+    found = found.withColumn("best", best)
+    length, period = F.col("best.length"), -F.col("best.period")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("best.start")).alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.expr("1000 * best.length div -best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed_text", 256).alias("collapsed_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from each language, in all 120 orders.
+
+    A drops texts under 100 words, B those in which less than 80 % of the words
+    are distinct, C those with over 10 % capitals, D those with a symbol of
+    ``#$%&*|`` and E copies of a smaller doc_id's text.
+    """
+    docs, labels = (read_table(spark, tables_dir, t) for t in ("documents", "labels"))
+    docs = docs.withColumn("counts", text_counts("text"))
+    counts = {c: F.col(f"counts.{c}") for c in ("n_words", "n_distinct", "n_capitals", "n_symbols", "n_chars")}
+    filters = {
+        "A": counts["n_words"] < 100,
+        "B": 100 * counts["n_distinct"] < 80 * counts["n_words"],
+        "C": 100 * counts["n_capitals"] > 10 * counts["n_chars"],
+        "D": counts["n_symbols"] > 0,
+        "E": COPY,
+    }
+    return audit_filters(docs, labels, F.col("lang"), filters)
