@@ -30,8 +30,10 @@ from deskroute.llm.words import (
     blocks,
     find_words,
     hash_values,
+    lowest,
     mix,
     repeated_sequences,
+    runs,
     sequence_hashes,
 )
 from deskroute.session import shuffle_partitions
@@ -46,28 +48,6 @@ _PACKED = (
 _CUT = "id long, tag int, first int, last int"
 
 
-def _lowest(values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum of every ``width`` consecutive values."""
-    reach = 1
-    while reach < width:
-        step = min(reach, width - reach)
-        values = np.minimum(values[:-step], values[step:])
-        reach += step
-    return values
-
-
-def _runs(flags: np.ndarray, breaks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """First and last places of runs of true flags, also cut where ``breaks`` is true."""
-    on = np.flatnonzero(flags)
-    new = np.ones(len(on), bool)
-    new[1:] = np.diff(on) != 1
-    if breaks is not None:
-        new |= breaks[on]
-    heads = np.flatnonzero(new)
-    tails = np.append(heads[1:], len(on))[: len(heads)] - 1
-    return on[heads], on[tails]
-
-
 def _late(
     numbers: np.ndarray, hashes: np.ndarray, window: int, starts: np.ndarray, ids: np.ndarray
 ) -> np.ndarray:
@@ -110,15 +90,15 @@ def _pack(
 
         rows = []
         place = np.arange(count) - words.per_text[text]  # of a window in its text
-        a, b = _runs(late)
+        a, b = runs(late)
         if len(a):
             rows.append((int(ids[text[a[0]]] % buckets), ids[text[a]], tags[text[a]], place[a],
                          place[b] + window - 1, None))
 
-        least = _lowest(sequence_hashes(hashes, core), window - core + 1)
+        least = lowest(sequence_hashes(hashes, core), window - core + 1)
         changed = np.ones(count, bool)
         changed[1:] = least[1:] != least[:-1]
-        a, b = _runs(whole & ~late, changed)
+        a, b = runs(whole & ~late, changed)
         bucket = (mix(least[a]) % np.uint64(buckets)).astype(np.int32)
         order = np.argsort(bucket, kind="stable")
         a, b, bucket = a[order], b[order], bucket[order]
@@ -157,7 +137,7 @@ def _settle(table: pa.Table, window: int) -> pa.Table:
         numbers, distinct = words.encode()
         starts = np.flatnonzero(run[: len(run) - window + 1] == run[window - 1 :])
         late = _late(numbers, hash_values(distinct)[numbers], window, starts, ids[run])
-        a, b = _runs(late)
+        a, b = runs(late)
         place = first[run] + np.arange(len(run)) - words.per_text[run]
         parts.append([ids[run[a]], tags[run[a]], place[a], place[b] + window - 1])
     return pa.table({

@@ -106,7 +106,7 @@ def periodic_runs(numbers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
             left = _same_for(words[low:at][::-1], words[low + lag : at + lag][::-1])
             after = at + right + 1
             first, last = at - left, at + right + lag
-            if last - first >= least:
+            if last - first >= least and reach[first] < last:
                 reach[first:last] = np.maximum(reach[first:last], last)
                 runs.append((int(starts[s]) + first - low, last - first, lag))
     return np.array(sorted(runs, key=lambda r: (r[0], r[2])), np.int64).reshape(-1, 3)

@@ -11,6 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from deskroute.llm.byte_passages import remove_repeated_bytes
 from deskroute.llm.exact_duplicates import exact_duplicates
 from deskroute.llm.filter_audit import COPY, audit_filters
 from deskroute.llm.language_model import score_texts
@@ -48,6 +49,12 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
 
 
+def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of each document without 50-byte strings of earlier documents."""
+    cut = remove_repeated_bytes(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of identical texts, of which the newest row stays."""
     return exact_duplicates(read_table(spark, tables_dir, "documents"), keep="largest")

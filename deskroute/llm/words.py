@@ -135,6 +135,28 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+def lowest(values: np.ndarray, width: int) -> np.ndarray:
+    """The minimum of every ``width`` consecutive values."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        values = np.minimum(values[:-step], values[step:])
+        reach += step
+    return values
+
+
+def runs(flags: np.ndarray, breaks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """First and last places of runs of true flags, also cut where ``breaks`` is true."""
+    on = np.flatnonzero(flags)
+    new = np.ones(len(on), bool)
+    new[1:] = np.diff(on) != 1
+    if breaks is not None:
+        new |= breaks[on]
+    heads = np.flatnonzero(new)
+    tails = np.append(heads[1:], len(on))[: len(heads)] - 1
+    return on[heads], on[tails]
+
+
 def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """A hash of ``length`` consecutive word hashes for every place one starts."""
     count = max(len(words) - length + 1, 0)

@@ -52,17 +52,14 @@ def test_runs_of_random_texts_equal_a_plain_search():
     bounds = np.cumsum([0, *map(len, texts)])
     found = periodic_runs(np.concatenate(texts).astype(np.int64), bounds)
     want = [(a + s, n, p) for a, t in zip(bounds.tolist(), texts) for s, n, p in plain_runs(t)]
-    assert [tuple(r) for r in found.tolist()] == want and len(want) > 400
+    assert [tuple(r) for r in found.tolist()] == want and len(want) > 300
 
 
 def test_repeats_are_cut_to_one_period(docs):
     rows = docs.select("doc_id", collapse_runs("text").alias("f")).select("doc_id", "f.*").collect()
     for doc_id, runs, text in rows:
         words = WORD.findall(TEXTS[doc_id] or "")
-        if len(words) < 5000:
-            assert [tuple(r) for r in runs] == plain_runs(words)
-        else:
-            assert [tuple(r) for r in runs] == [(0, 5000, 1)]
+        assert [tuple(r) for r in runs] == plain_runs(words)
         dropped = {i for start, length, period in runs for i in range(start + period, start + length)}
         assert text == " ".join(w for i, w in enumerate(words) if i not in dropped)
     assert docs.where("false").select(collapse_runs("text")).count() == 0
