@@ -38,27 +38,31 @@ WINDOW = 50
 BUCKETS_PER_PARTITION = 8
 _ANCHOR = 8  # bytes of an anchor, and of the keys by which suffixes are sorted
 _BLOCK_BYTES = 1 << 20  # text whose repeats are settled together
-_PACKED_BYTES = 8 << 20  # text whose strings are compressed together
-_SLICE = 1 << 19  # windows hashed at a time
+_PACKED_BYTES = 16 << 20  # text whose strings are compressed together
+_SLICE = 1 << 15  # windows hashed at a time
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _grams(data: np.ndarray) -> np.ndarray:
-    """The eight bytes at every place as one number that sorts like them, without a copy."""
-    return np.ndarray((max(len(data) - _ANCHOR + 1, 0),), ">u8", data, 0, (1,))
+def _grams(data: np.ndarray, order: str = "<") -> np.ndarray:
+    """The eight bytes at every place as one number, without a copy."""
+    return np.ndarray((max(len(data) - _ANCHOR + 1, 0),), f"{order}u8", data, 0, (1,))
 
 
-def _window_hashes(data: np.ndarray, starts: np.ndarray, steps: list[int]) -> np.ndarray:
-    """A hash of the window at each of ``starts``, which ascend."""
-    grams, parts = _grams(data), [np.empty(0, np.uint64)]
+def _window_hashes(data: np.ndarray, starts: np.ndarray, window: int) -> np.ndarray:
+    """A hash of the window at each of ``starts``, which ascend.
+
+    Hashes of short strings are joined to those of strings up to twice as long.
+    """
+    parts = [np.empty(0, np.uint64)]
     for i in range(0, len(starts), _SLICE):
         own = starts[i : i + _SLICE]
-        low, size = int(own[0]), int(own[-1] - own[0]) + 1
-        total = np.zeros(size, np.uint64)
-        for step in steps:
-            total *= _FACTOR
-            total += grams[low + step : low + step + size]
-        parts.append(mix(total[own - low]))
+        low, size = int(own[0]), _ANCHOR
+        hashes = _grams(data[low : int(own[-1]) + window]).copy()
+        while size < window:
+            step = min(size, window - size)
+            hashes = hashes[:-step] * _FACTOR + (hashes[step:] ^ (hashes[step:] >> np.uint64(29)))
+            size += step
+        parts.append(mix(hashes[own - low]))
     return np.concatenate(parts)
 
 
@@ -68,30 +72,39 @@ def matches_earlier(data: np.ndarray, starts: np.ndarray, ids: np.ndarray, windo
     ``starts`` ascend; ``ids`` are their documents. Hashes only rule out windows
     that occur once; the others are sorted as suffixes, by all their bytes.
     """
-    steps = [*range(0, window - _ANCHOR, _ANCHOR), window - _ANCHOR]
     earlier = np.zeros(len(starts), bool)
-    hashes = _window_hashes(data, starts, steps)
+    hashes = _window_hashes(data, starts, window)
     ordered = np.sort(hashes)
     again = ordered[1:][ordered[1:] == ordered[:-1]]
     if not len(again):
         return earlier
-    place = np.minimum(np.searchsorted(again, hashes), len(again) - 1)
-    found = np.flatnonzero(again[place] == hashes)
-
-    grams = _grams(data)
-    keys = [grams[starts[found] + step].astype(np.uint64) for step in reversed(steps)]
-    order = np.lexsort(keys)
+    # A table by the hashes' last bits lets through what repeats, and little else.
+    bits = np.uint64((1 << (32 * len(again)).bit_length()) - 1)
+    repeated = np.zeros(int(bits) + 1, bool)
+    repeated[again & bits] = True
+    found = np.flatnonzero(repeated[hashes & bits])
+
+    # Equal hashes are put side by side, so that one suffix of each is enough to sort them all.
+    found = found[np.argsort(hashes[found])]
+    own = hashes[found]
+    heads = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
+    sizes = np.diff(np.append(heads, len(found)))
+    grams, at = _grams(data, ">"), starts[found]  # these sort like their bytes
+    steps = [*range(0, window - _ANCHOR, _ANCHOR), window - _ANCHOR]
+    order = np.lexsort([grams[at[heads] + step].astype(np.uint64) for step in reversed(steps)])
+    order = spread(heads[order], sizes[order])
+    found, at = found[order], at[order]
     shorter = np.zeros(len(found), bool)  # shares less than a window with the suffix before
     shorter[0] = True
-    for key in keys:
-        key = key[order]
+    for step in steps:
+        key = grams[at + step]
         shorter[1:] |= key[1:] != key[:-1]
     # Smallest document up to here and from here on, as far as whole windows are shared.
-    rank = np.unique(ids[found], return_inverse=True)[1][order]
+    rank = np.unique(ids[found], return_inverse=True)[1]
     apart = np.cumsum(shorter) * len(found)
     before = np.minimum.accumulate(rank - apart) + apart
     after = np.minimum.accumulate((rank + apart)[::-1])[::-1] - apart
-    earlier[found[order]] = np.minimum(before, after) < rank
+    earlier[found] = np.minimum(before, after) < rank
     return earlier
 
 
@@ -129,7 +142,7 @@ def _cut_into_strings(block: pa.RecordBatch, window: int, buckets: int):
         return np.array([ids[own], keys[own], first - offsets[own], last + window - 1 - offsets[own]])
 
     changed = np.ones(count, bool)
-    least = lowest(mix(_grams(data).astype(np.uint64)), window - _ANCHOR + 1)
+    least = lowest(mix(_grams(data)), window - _ANCHOR + 1)
     changed[1:] = (least[1:] != least[:-1]) | (text[1:count] != text[: count - 1])
     settled = placed(*runs(earlier, changed))
     first, last = runs(whole & ~earlier, changed)

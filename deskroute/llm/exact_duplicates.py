@@ -123,21 +123,20 @@ def _own(
     yield spill(list(tries))
 
 
-def exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
+def exact_duplicates(docs: DataFrame, keep: str = "smallest", key: str | None = None) -> DataFrame:
     """Find rows with identical texts and the one that stays.
 
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A null
     text counts as empty. Returns one row for each input row: doc_id, keep_id
     (the ``smallest`` or ``largest`` doc_id among equal texts), group_size,
     kept, text_sha256 and n_bytes. Rows that repeat the doc_id that stays are
-    all marked kept, unless ``docs`` has row keys: then one row of each group is
-    kept, and the keys are returned too. A null doc_id stays only if its group
+    all marked kept, unless ``key`` names a column of longs that tell the rows
+    apart: then one row of each group is kept, and the keys are returned too. A null doc_id stays only if its group
     has no other.
     """
-    keys = [ROW] if ROW in docs.columns else []
     choose = {"smallest": min, "largest": max}[keep]
     text = F.coalesce("text", F.lit(""))
-    row = F.col(ROW) if keys else F.lit(0).cast("long")
+    row = F.col(key) if key else F.lit(0).cast("long")
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), row.alias(ROW), text.alias("text")
     ).select(
@@ -171,5 +170,5 @@ def exact_duplicates(docs: DataFrame, keep: str = "smallest") -> DataFrame:
         (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col(ROW) == F.col("owner_row"))).alias("kept"),
         F.col("sha").alias("text_sha256"),
         "n_bytes",
-        *keys,
+        *([F.col(ROW).alias(key)] if key else []),
     )

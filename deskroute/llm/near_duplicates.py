@@ -142,6 +142,7 @@ def near_duplicates(
     percent: int = 80,
     miss: float = 1e-6,
     block_rows: int = 1024,
+    key: str | None = None,
 ) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``percent``.
 
@@ -149,14 +150,14 @@ def near_duplicates(
     A-Z are folded. A text shorter than ``words`` words is one shingle. Returns
     one row for each input row: doc_id, n_shingles, component_id (the smallest
     doc_id reachable over links, itself included) and kept (true for one row of
-    each group, which has that smallest doc_id), and the row keys if ``docs`` has
-    them. Null, empty and blank texts have no shingles and are linked with
+    each group, which has that smallest doc_id), and ``key`` if it names a column of
+    longs that tell the rows apart. Null, empty and blank texts have no shingles and are linked with
     nothing. Rows are linked by their texts alone, also where a doc_id is null or
     repeated. A null doc_id ranks after all others and is returned as null.
     """
-    keys = [ROW] if ROW in docs.columns else []
-    texts = (docs if keys else with_row_keys(docs)).select(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), ROW, "text"
+    keyed = docs if key else with_row_keys(docs)
+    texts = keyed.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("id"), F.col(key or ROW).alias(ROW), "text"
     )
     sketched = cut_lineage(texts.mapInArrow(partial(_sketch, words=words), _SKETCH))
 
@@ -202,5 +203,5 @@ def near_duplicates(
         "n_shingles",
         F.nullif(F.when(alone, F.col("id")).otherwise(F.col("least.id")), F.lit(NO_ID)).alias("component_id"),
         (alone | (F.col(ROW) == F.col(f"least.{ROW}"))).alias("kept"),
-        *keys,
+        *([F.col(ROW).alias(key)] if key else []),
     )

@@ -10,6 +10,7 @@ sequences whose lengths are powers of two, so no sequence needs padding.
 
 from __future__ import annotations
 
+import re
 from base64 import b64decode
 from collections.abc import Iterator
 from functools import cache, partial
@@ -32,6 +33,8 @@ _SPECIAL = "<|endoftext|>"
 _SPLIT = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
+# Longer white space would exhaust the split pattern's stack, so it is cut out first.
+_LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 _KEYED = "id long, curve long, doc_tokens long, ids binary"
 _PIECES = (
     "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, "
@@ -49,6 +52,22 @@ def byte_level_encoder(path: str) -> tiktoken.Encoding:
     )
 
 
+def encode_text(encoder: tiktoken.Encoding, text: str) -> np.ndarray:
+    """The ids of a whole text. White space of any length is merged as the split pattern would have it.
+
+    All of a gap but its last character stands for itself; the last one may belong
+    to the word that follows.
+    """
+    parts, at = [], 0
+    for gap in _LONG_GAP.finditer(text):
+        end = gap.end() if gap.end() == len(text) else gap.end() - 1
+        parts.append(encoder.encode_to_numpy(text[at : gap.start()], allowed_special="all"))
+        parts.append(np.array(encoder._encode_single_piece(text[gap.start() : end]), np.uint32))
+        at = end
+    parts.append(encoder.encode_to_numpy(text[at:], allowed_special="all"))
+    return np.concatenate(parts) if len(parts) > 1 else parts[0]
+
+
 def hilbert_keys(places: np.ndarray, bits: int) -> np.ndarray:
     """The place along a Hilbert curve of each row of ``places``, integers of ``bits`` bits.
 
@@ -94,7 +113,7 @@ def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str) -> Iterator[pa.Re
     encoder = byte_level_encoder(tokenizer)
     squeeze = zstandard.ZstdCompressor(level=1)
     for block in blocks(batches):
-        lists = [np.append(encoder.encode_to_numpy(t or "", allowed_special="all"), END_ID)
+        lists = [np.append(encode_text(encoder, t or ""), END_ID)
                  for t in block["text"].to_pylist()]
         packed = [squeeze.compress(ids.astype("<u4").tobytes()) for ids in lists]
         offsets = np.cumsum([0, *map(len, lists)])

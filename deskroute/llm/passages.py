@@ -42,6 +42,8 @@ WINDOW = 13
 BUCKETS_PER_PARTITION = 8
 NO_ID = 2**63 - 1  # stands for a null document id
 _CORE = 3  # words of a minimiser
+_BLOCK_BYTES = 1 << 20  # text whose repeats are settled together
+_PACKED_BYTES = 24 << 20  # strings that are compressed together
 _PACKED = (
     "bucket int, ids array<long>, tags array<int>, first array<int>, last array<int>, words binary"
 )
@@ -69,54 +71,79 @@ def _late(
     return late
 
 
+def _cut_into_strings(block: pa.RecordBatch, window: int, buckets: int):
+    """Runs of a block's windows that repeat within it, and of its other windows as strings.
+
+    Both are columns of document ids, tags and places of words; the strings come
+    with their buckets. None if the block holds no window.
+    """
+    core = min(_CORE, window)
+    words = find_words(block["text"])
+    numbers, distinct = words.encode()
+    count = len(numbers) - window + 1
+    if count <= 0:
+        return None
+    text = np.repeat(np.arange(block.num_rows), np.diff(words.per_text))
+    whole = text[:count] == text[window - 1 :]
+    text = text[:count]
+    ids, tags = block["id"].to_numpy(), block["tag"].to_numpy()
+    hashes = hash_values(distinct)[numbers]
+    late = _late(numbers, hashes, window, np.flatnonzero(whole), ids[text])[:count]
+    place = np.arange(count) - words.per_text[text]  # of a window in its text
+    a, b = runs(late)
+    settled = (ids[text[a]], tags[text[a]], place[a], place[b] + window - 1)
+
+    least = lowest(sequence_hashes(hashes, core), window - core + 1)
+    changed = np.ones(count, bool)
+    changed[1:] = least[1:] != least[:-1]
+    a, b = runs(whole & ~late, changed)
+    line, starts, ends = words.single_spaced()
+    strings = [line[x:y] for x, y in zip(starts[a].tolist(), ends[b + window - 1].tolist())]
+    bucket = (mix(least[a]) % np.uint64(buckets)).astype(np.int32)
+    return settled, (ids[text[a]], tags[text[a]], place[a], bucket), strings
+
+
 def _pack(
     batches: Iterator[pa.RecordBatch], window: int, buckets: int
 ) -> Iterator[pa.RecordBatch]:
     """Settle repeats within a block and pack its other windows by minimiser."""
-    core = min(_CORE, window)
     squeeze = zstandard.ZstdCompressor(level=3)
-    for block in blocks(batches):
-        words = find_words(block["text"])
-        numbers, distinct = words.encode()
-        count = len(numbers) - window + 1
-        if count <= 0:
-            continue
-        text = np.repeat(np.arange(block.num_rows), np.diff(words.per_text))
-        whole = text[:count] == text[window - 1 :]
-        text = text[:count]
-        ids, tags = block["id"].to_numpy(), block["tag"].to_numpy()
-        hashes = hash_values(distinct)[numbers]
-        late = _late(numbers, hashes, window, np.flatnonzero(whole), ids[text])[:count]
+    held, size = [], 0
 
+    def packed() -> pa.RecordBatch:
         rows = []
-        place = np.arange(count) - words.per_text[text]  # of a window in its text
-        a, b = runs(late)
-        if len(a):
-            rows.append((int(ids[text[a[0]]] % buckets), ids[text[a]], tags[text[a]], place[a],
-                         place[b] + window - 1, None))
-
-        least = lowest(sequence_hashes(hashes, core), window - core + 1)
-        changed = np.ones(count, bool)
-        changed[1:] = least[1:] != least[:-1]
-        a, b = runs(whole & ~late, changed)
-        bucket = (mix(least[a]) % np.uint64(buckets)).astype(np.int32)
+        ids, tags, first, last = (np.concatenate(c) for c in zip(*(h[0] for h in held)))
+        if len(ids):
+            rows.append((int(ids[0] % buckets), ids, tags, first, last, None))
+        ids, tags, first, bucket = (np.concatenate(c) for c in zip(*(h[1] for h in held)))
+        strings = [s for h in held for s in h[2]]
         order = np.argsort(bucket, kind="stable")
-        a, b, bucket = a[order], b[order], bucket[order]
-        line, starts, ends = words.single_spaced()
-        strings = [line[x:y] for x, y in zip(starts[a].tolist(), ends[b + window - 1].tolist())]
-        cuts = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(a)]
+        cuts = [0, *(np.flatnonzero(np.diff(bucket[order])) + 1).tolist(), len(order)]
         for x, y in zip(cuts, cuts[1:]):
             if x < y:
-                own = text[a[x:y]]
-                rows.append((int(bucket[x]), ids[own], tags[own], place[a[x:y]], None,
-                             squeeze.compress(b"\n".join(strings[x:y]))))
-        yield pa.RecordBatch.from_arrays(
+                own = order[x:y]
+                joined = b"\n".join([strings[i] for i in own.tolist()])
+                rows.append((int(bucket[own[0]]), ids[own], tags[own], first[own], None,
+                             squeeze.compress(joined)))
+        return pa.RecordBatch.from_arrays(
             [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
                 (pa.int32(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.list_(pa.int32()),
                  pa.list_(pa.int32()), pa.binary()))],
             ["bucket", "ids", "tags", "first", "last", "words"],
         )
 
+    for block in blocks(batches, size=_BLOCK_BYTES):
+        cut = _cut_into_strings(block, window, buckets)
+        if cut is None:
+            continue
+        held.append(cut)
+        size += sum(map(len, cut[2]))
+        if size > _PACKED_BYTES:
+            yield packed()
+            held, size = [], 0
+    if held:
+        yield packed()
+
 
 def _flat(column: pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(column).to_numpy()

@@ -17,7 +17,7 @@ from deskroute.llm.exact_duplicates import exact_duplicates
 from deskroute.llm.fingerprints import added, fingerprints, likeness, removed, signed_lanes
 from deskroute.llm.language_model import LEAST_GAIN, STATES, Markov, score_texts
 from deskroute.llm.near_duplicates import near_duplicates
-from deskroute.llm.packing import hilbert_keys, pack_documents
+from deskroute.llm.packing import byte_level_encoder, encode_text, hilbert_keys, pack_documents
 from deskroute.llm.passages import remove_repeated_passages
 from deskroute.llm.pieces import decode_pieces, encode_pieces
 from deskroute.llm.quality import fit_quality, quality_score
@@ -135,6 +135,15 @@ def test_packing_places_every_token_once(docs, empty):
     assert pack_documents(empty, path).count() == 0
 
 
+def test_very_long_white_space_is_encoded_like_any_other():
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(tokenizer("byte_bpe_50k.json"))
+    encoder = byte_level_encoder(tokenizer("byte_bpe_50k.tiktoken"))
+    for text in (" " * 1_000_000, "a" + "\n" * 1_000_000 + "b", "x" + " \t" * 20_000 + " y\x1c" + "\u3000" * 20_000 + "z"):
+        assert encode_text(encoder, text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_hilbert_neighbours_are_one_step_apart():
     grid = np.array(list(itertools.product(range(8), repeat=3)))
     keys = hilbert_keys(grid, 3)
