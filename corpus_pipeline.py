@@ -18,7 +18,7 @@ from deskroute.llm.near_duplicates import near_duplicates
 from deskroute.llm.packing import pack_documents
 from deskroute.llm.passages import remove_repeated_passages
 from deskroute.llm.quality import ACCEPT_FROM, fit_quality, quality_score
-from deskroute.llm.rows import ROW, with_row_keys
+from deskroute.llm.rows import free_name, with_row_keys
 from deskroute.session import shared_root
 
 PASSAGE_WORDS = 50
@@ -30,17 +30,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     return docs.where(quality_score(model, "text") >= ACCEPT_FROM)
 
 
-def _kept(docs: DataFrame, find_groups: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _kept(docs: DataFrame, find_groups: Callable[..., DataFrame], **options) -> DataFrame:
     """The rows of ``docs`` that ``find_groups`` keeps: one of each group, whatever their ids."""
-    rows = with_row_keys(docs)
-    dropped = find_groups(rows).where(~F.col("kept")).select(F.col(ROW).alias("key"), F.col("doc_id").alias("id"))
-    same = (F.col(ROW) == F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id"))
+    row = free_name(docs)
+    rows = with_row_keys(docs, row)
+    dropped = find_groups(rows, key=row, **options).where(~F.col("kept"))
+    dropped = dropped.select(F.col(row).alias("dropped_row"), F.col("doc_id").alias("dropped_id"))
+    same = (rows[row] == F.col("dropped_row")) & rows["doc_id"].eqNullSafe(F.col("dropped_id"))
     return rows.join(dropped, same, "left_anti").select(docs.columns)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the newest of identical texts."""
-    return _kept(docs, lambda rows: exact_duplicates(rows, keep="largest"))
+    return _kept(docs, exact_duplicates, keep="largest")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
