@@ -105,6 +105,36 @@ def manual_outcomes(reduced: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def refused_pairs(
+    pairs: DataFrame, requests: DataFrame, agents: DataFrame, reduced: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Split operator-chosen pairs into ``(refused with a reason, the rest)``.
+
+    Equal pairs count once. Reasons, first match wins: 'unknown request', 'unknown
+    agent', 'repeated request' (several known agents for one request; all of
+    them are refused) and 'not pending'.
+    """
+    known = pairs.select("request_id", "agent_id").distinct()
+    for table, column, flag in (
+        (requests.select("request_id"), "request_id", "_registered"),
+        (agents.select("agent_id"), "agent_id", "_employed"),
+        (reduced.filter(F.col("state_id") == PENDING).select("request_id"), "request_id", "_pending"),
+    ):
+        known = known.join(table.distinct().withColumn(flag, F.lit(True)), column, "left")
+    chosen = known.filter("_employed").groupBy("request_id").agg(F.count("*").alias("_agents"))
+    judged = known.join(chosen, "request_id", "left").select(
+        "request_id",
+        "agent_id",
+        F.when(F.col("_registered").isNull(), "unknown request")
+        .when(F.col("_employed").isNull(), "unknown agent")
+        .when(F.col("_agents") > 1, "repeated request")
+        .when(F.col("_pending").isNull(), "not pending")
+        .alias("reason"),
+    )
+    refused = judged.filter(F.col("reason").isNotNull())
+    return refused, judged.filter(F.col("reason").isNull()).drop("reason")
+
+
 def assign_manually(
     reduced: DataFrame, pairs: DataFrame, as_of: dt.datetime
 ) -> tuple[DataFrame, DataFrame]:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from deskroute.schemas import DESK_TABLES
 from deskroute.session import store_root
 from deskroute.sources.store import DeskStore
 from deskroute.sources.tables import Desk, load_desk
@@ -39,6 +41,46 @@ def store_for(
     return DeskStore(spark, f"{root}/{job}")
 
 
+# What jobs change: tables replaced by new versions, and tables that only grow.
+REPLACED = ("ledger", "desk_parameters", "agents")
+APPENDED = ("requests", "product_requests", "support_requests")
+
+
+@dataclass
+class SharedDesk:
+    """A desk whose jobs all read what the others published.
+
+    Every job takes :meth:`tables` when it starts and publishes into ``store``.
+    Desks with different stores don't see each other's changes.
+    """
+
+    spark: SparkSession
+    tables_dir: str
+    store: DeskStore
+
+    def tables(self, resuming: str | None = None) -> Desk:
+        """The desk as it stands: the newest versions, and all rows appended so far.
+
+        A job that may have failed half-way passes its run id as ``resuming``, so that
+        rows it appended then don't look like another job's.
+        """
+        d = desk(self.spark, self.tables_dir)
+        newest = {t: self.store.read_latest(t, DESK_TABLES[t]) for t in REPLACED}
+        grown = {
+            t: d.table(t).unionByName(self.store.read_all(t, DESK_TABLES[t], without=resuming))
+            for t in APPENDED
+            if self.store.committed_runs(t)
+        }
+        return d.with_tables(**{t: df for t, df in newest.items() if df is not None}, **grown)
+
+
+def shared_desk(
+    spark: SparkSession, tables_dir: str, name: str = "desk", per_application: bool = True
+) -> SharedDesk:
+    """The desk ``name`` over one input folder; see :func:`store_for`."""
+    return SharedDesk(spark, tables_dir, store_for(spark, tables_dir, name, per_application))
+
+
 def run_id(job: str, as_of: dt.datetime) -> str:
     return f"{job}-{as_of:%Y%m%dT%H%M%S}"
 

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deskroute.functions.params import SWEEP_EVERY_MINUTES, read_parameters
-from deskroute.plans.common import SNAPSHOT_AS_OF, desk, store_for
+from deskroute.plans.common import SNAPSHOT_AS_OF, desk, shared_desk, store_for
+from deskroute.plans.sweep import list_runs, recorded_runs
 from deskroute.sources.store import DeskStore
 from deskroute.streaming import desk_stream, intake_stream
 from deskroute.streaming.sources import feed_stream, heartbeat
@@ -90,21 +91,16 @@ def stream_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def periodic_sweep(spark: SparkSession, tables_dir: str, ticks: int = 3) -> DataFrame:
-    """Sweep the backlog on a heartbeat, one run per tick, from the snapshot on.
+    """The first ``ticks`` sweeps of the heartbeat from the snapshot on, one run each.
 
-    Each start processes the next available tick and stops; the checkpoint
-    carries the stream from one start to the next, as it would across a
-    restart. Settings are re-read on every tick.
+    Between two ticks, completions that have come in free capacity. Each start
+    handles the next tick and stops; the checkpoint carries the stream on, as it would
+    across a restart. :func:`deskroute.streaming.desk_stream.start_periodic_sweep` with
+    an interval runs without end.
     """
-    store = store_for(spark, tables_dir, "periodic_sweep")
-    every = read_parameters(
-        desk(spark, tables_dir).desk_parameters, {"every": SWEEP_EVERY_MINUTES}
-    )["every"]
-    for _ in range(ticks - len(store.committed_runs("runs"))):
+    shared = shared_desk(spark, tables_dir, "periodic_sweep")
+    every = read_parameters(shared.tables().desk_parameters, {"every": SWEEP_EVERY_MINUTES})["every"]
+    for _ in range(ticks - len(recorded_runs(shared.store))):
         beat = heartbeat(spark, SNAPSHOT_AS_OF, every)
-        _drain(
-            desk_stream.start_periodic_sweep(
-                beat, lambda: desk(spark, tables_dir), store, _checkpoint(store, "heartbeat")
-            )
-        )
-    return desk_stream.sweep_runs(store)
+        _drain(desk_stream.start_periodic_sweep(beat, shared, _checkpoint(shared.store, "heartbeat")))
+    return list_runs(shared.store, desk_stream.SWEEP_JOB)

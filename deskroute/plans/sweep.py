@@ -9,7 +9,7 @@ registration time and id, and matches them to free agent capacity with
 * appends its decisions to the decision log, tagged with the run,
 * publishes the next ledger snapshot (swept rows in state 2, stamped
   ``as_of``; everything else unchanged),
-* records the run with its counts.
+* records the run with its counts, also when it fails.
 
 Running it again with no freed capacity changes nothing. It is also a
 scheduled entry point::
@@ -29,12 +29,13 @@ from pyspark.sql import types as T
 
 from deskroute.functions.joins import flag_known
 from deskroute.functions.ledger import reduce_ledger, requests_in_state
-from deskroute.functions.params import read_cap_and_wait
+from deskroute.functions.params import WAIT_MINUTES, read_cap_and_wait, read_parameters
 from deskroute.operators.assignment import apply_assignments
 from deskroute.operators.matching import assign_in_order, rank_queue
 from deskroute.functions.clock import ts
+from deskroute.operators.staffing import plan_caps
 from deskroute.operators.workload import agent_load
-from deskroute.plans.common import SNAPSHOT_AS_OF, desk, run_id, store_for
+from deskroute.plans.common import SNAPSHOT_AS_OF, desk, run_id, shared_desk, store_for
 from deskroute.schemas import LEDGER, PENDING
 from deskroute.sources.store import DeskStore
 from deskroute.sources.tables import Desk
@@ -66,6 +67,7 @@ RUNS = T.StructType(
         T.StructField("pending", T.LongType()),
         T.StructField("isolated", T.LongType()),
         T.StructField("error", T.StringType()),
+        T.StructField("attempt", T.LongType()),
     ]
 )
 
@@ -174,16 +176,27 @@ class SweepRun:
     ledger: DataFrame
 
 
+def recorded_runs(store: DeskStore) -> dict[str, int]:
+    """The runs on record and how often each was attempted."""
+    attempts: dict[str, int] = {}
+    for record in store.committed_runs("runs"):
+        run, _, number = record.rpartition("~")
+        attempts[run] = max(attempts.get(run, 0), int(number))
+    return attempts
+
+
 def _new_run(store: DeskStore, name: str) -> str:
     """``name``, numbered if runs of that name are on record."""
-    taken = set(store.committed_runs("runs"))
+    taken = recorded_runs(store)
     again = (f"{name}-{n}" for n in range(2, len(taken) + 3))
     return next(x for x in (name, *again) if x not in taken)
 
 
 def list_runs(store: DeskStore, job_name: str) -> DataFrame:
-    """The recorded runs of one job, empty and failed ones included; starts none."""
-    return store.read_all("runs", RUNS).where(F.col("job_name") == job_name)
+    """The recorded runs of one job, each with its last outcome; starts none."""
+    last = F.max_by(F.struct(*RUNS.names), "attempt").alias("last")
+    runs = store.read_all("runs", RUNS).where(F.col("job_name") == job_name)
+    return runs.groupBy("run_id").agg(last).select("last.*")
 
 
 def run_sweep(
@@ -199,16 +212,34 @@ def run_sweep(
     """One sweep with all its writes; see the module docstring.
 
     ``run`` names the run where a replay must find its own writes again, as in a
-    stream. Otherwise every call is a run of its own and decides afresh. A run
-    whose settings can't be read is recorded as failed and writes nothing else.
+    stream. Otherwise every call is a run of its own and decides afresh. Every
+    attempt is recorded when it ends; one that fails, for whatever reason, with its
+    error. What a failed attempt has written is taken up when the run is repeated.
     """
     rid = run or _new_run(store, run_id(job_name, as_of))
+    attempt = recorded_runs(store).get(rid, 0) + 1
     try:
-        cap, wait = read_cap_and_wait(d.desk_parameters)
-    except ValueError as error:
-        failed = (job_name, rid, as_of, "failed", 0, 0, 0, 0, str(error))
-        store.append("runs", spark.createDataFrame([failed], RUNS), rid)
+        decisions, counts = _sweep(d, store, as_of, overdue_only, ledger, rid)
+    except Exception as error:
+        outcome = ("failed", 0, 0, 0, 0, str(error).splitlines()[0] if str(error) else type(error).__name__)
+        _record_run(store, job_name, rid, as_of, attempt, outcome)
         raise
+    _record_run(store, job_name, rid, as_of, attempt, ("succeeded", *counts, None))
+    return SweepRun(rid, decisions, store.read_latest("ledger", LEDGER))
+
+
+def _record_run(
+    store: DeskStore, job_name: str, rid: str, as_of: dt.datetime, attempt: int, outcome: tuple
+) -> None:
+    row = store.spark.createDataFrame([(job_name, rid, as_of, *outcome, attempt)], RUNS)
+    store.append("runs", row, f"{rid}~{attempt}")
+
+
+def _sweep(
+    d: Desk, store: DeskStore, as_of: dt.datetime, overdue_only: bool, ledger: DataFrame | None, rid: str
+) -> tuple[DataFrame, tuple[int, ...]]:
+    """Decide, log the decisions and publish the ledger; returns decisions and their counts."""
+    cap, wait = read_cap_and_wait(d.desk_parameters)
     ledger = d.ledger if ledger is None else ledger
     decisions = sweep_decisions(d, as_of, cap, wait if overdue_only else None, ledger)
     log = with_messages(decisions).select(F.lit(rid).alias("run_id"), *DECISION_LOG.names[1:])
@@ -217,22 +248,10 @@ def run_sweep(
     snapshot = next_ledger(reduce_ledger(ledger), logged, as_of)
     store.publish("ledger", snapshot, rid)
     counts = logged.agg(
-        F.count(F.lit(1)).alias("candidates"),
-        F.count_if(F.col("outcome") == "assigned").alias("assigned"),
-        F.count_if(F.col("outcome") == "pending").alias("pending"),
-        F.count_if(F.col("outcome") == "isolated").alias("isolated"),
-    )
-    record = counts.select(
-        F.lit(job_name).alias("job_name"),
-        F.lit(rid).alias("run_id"),
-        ts(as_of).alias("as_of"),
-        F.lit("succeeded").alias("status"),
-        *[F.col(c).cast("long") for c in ("candidates", "assigned", "pending", "isolated")],
-        F.lit(None).cast("string").alias("error"),
-    )
-    store.append("runs", record, rid)
-    new_ledger = store.read_latest("ledger", LEDGER)
-    return SweepRun(rid, logged.select(*DECISION_COLUMNS), new_ledger)
+        F.count(F.lit(1)),
+        *[F.count_if(F.col("outcome") == outcome) for outcome in ("assigned", "pending", "isolated")],
+    ).first()
+    return logged.select(*DECISION_COLUMNS), tuple(counts)
 
 
 # -- queries -------------------------------------------------------------------
@@ -271,6 +290,14 @@ def publish_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run.ledger
 
 
+def plan_cap(spark: SparkSession, tables_dir: str, caps: range = range(1, 11)) -> DataFrame:
+    """What the sweep at the snapshot would do under each possible cap; nothing is written."""
+    d = desk(spark, tables_dir)
+    wait = read_parameters(d.desk_parameters, {"wait_minutes": WAIT_MINUTES})["wait_minutes"]
+    ok, _ = split_unknown_clients(sweep_candidates(d.ledger, d.requests, SNAPSHOT_AS_OF, wait), d.desk_clients)
+    return plan_caps(rank_queue(ok), agent_load(d.agents, d.ledger), list(caps))
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run one backlog sweep.")
     parser.add_argument("--tables", required=True, help="folder with the desk tables")
@@ -281,14 +308,12 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = build_session()
     as_of = dt.datetime.fromisoformat(args.as_of)
-    d = desk(spark, args.tables)
-    store = store_for(spark, args.tables, "backlog_sweep", per_application=False)
-    # Each run continues from the ledger the previous one published, and takes in
-    # what the desk has registered since; the highest state of a request wins.
-    ledger = store.read_latest("ledger", LEDGER)
-    if ledger is not None:
-        ledger = reduce_ledger(ledger.unionByName(d.ledger.select(*ledger.columns)))
-    run = run_sweep(spark, d, store, as_of, overdue_only=not args.all_pending, ledger=ledger)
+    shared = shared_desk(spark, args.tables, per_application=False)
+    d = shared.tables()
+    # Requests that reached the stored ledger by other ways since are taken in.
+    stored = desk(spark, args.tables).ledger
+    ledger = d.ledger.unionByName(stored.join(d.ledger.select("request_id"), "request_id", "left_anti"))
+    run = run_sweep(spark, d, shared.store, as_of, overdue_only=not args.all_pending, ledger=ledger)
     print(run.run_id)
 
 

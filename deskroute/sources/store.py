@@ -110,7 +110,7 @@ class DeskStore:
         self.publish(table, df, batch_id)
         return True
 
-    def read_run(self, table: str, run_id: str, schema: T.StructType) -> DataFrame:
+    def read_run(self, table: str, run_id: str, schema: T.StructType | str) -> DataFrame:
         """The rows one committed run or batch wrote to ``table``."""
         for marker in self._markers(table):
             if self._run_of(marker) == run_id:

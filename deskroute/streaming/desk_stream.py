@@ -21,14 +21,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from deskroute.functions.clock import ts
 from deskroute.functions.ledger import agent_loads, reduce_ledger, reduced_loads
 from deskroute.functions.params import read_cap
 from deskroute.operators import intake as intake_ops
 from deskroute.operators.assignment import apply_assignments, complete_requests
 from deskroute.operators.matching import assign_in_order, rank_queue
 from deskroute.plans.completion import complete_and_backfill_run
-from deskroute.plans.common import run_id
-from deskroute.plans.sweep import RUNS, run_sweep
+from deskroute.plans.common import SharedDesk, run_id
+from deskroute.plans.sweep import list_runs, run_sweep
 from deskroute.schemas import COMPLETIONS, INTAKE, LEDGER, PRODUCT_REQUESTS, REQUESTS, SUPPORT_REQUESTS
 from deskroute.session import cut_lineage
 from deskroute.sources.store import DeskStore
@@ -217,27 +218,33 @@ def start_assignment(events: DataFrame, d: Desk, store: DeskStore, checkpoint: s
 # -- the periodic sweep --------------------------------------------------------------
 
 
-def sweep_tick(store: DeskStore, d_loader, ticks: DataFrame, batch_id: int) -> None:
-    """Run one backlog sweep at the tick's time, on the newest ledger."""
-    row = ticks.agg(F.max("tick")).first()
-    if row is None or row[0] is None:
-        return
-    d = d_loader()
-    name = "periodic_sweep"
-    ledger = current_ledger(store, d)
-    run_sweep(store.spark, d, store, row[0], ledger=ledger, job_name=name, run=run_id(name, row[0]))
-
-
-def start_periodic_sweep(
-    ticks: DataFrame, d_loader, store: DeskStore, checkpoint: str, available_now=True
-):
-    """Sweep on every heartbeat; ``d_loader`` re-reads the desk (and its settings) each run."""
-    writer = ticks.writeStream.foreachBatch(
-        lambda batch, batch_id: sweep_tick(store, d_loader, batch, batch_id)
-    )
-    return _run(writer, checkpoint, available_now)
+SWEEP_JOB = "periodic_sweep"
 
 
-def sweep_runs(store: DeskStore) -> DataFrame:
-    return store.read_all("runs", RUNS)
+def sweep_tick(shared: SharedDesk, ticks: DataFrame, batch_id: int) -> None:
+    """Apply the completions that have come in since the last sweep, then sweep the backlog.
 
+    The desk and its settings are read afresh. Completions count from the instant
+    they were received, so a repeated tick sees the same ones.
+    """
+    now = ticks.agg(F.max("tick")).first()[0]
+    if now is None:
+        return
+    d, store = shared.tables(), shared.store
+    run = run_id(SWEEP_JOB, now)
+    if run in store.committed_runs("ledger"):
+        return
+    swept = list_runs(store, SWEEP_JOB).where("status = 'succeeded'").agg(F.max("as_of")).first()[0]
+    arrived = d.completions.where(F.col("received_at") <= ts(now))
+    if swept is not None:
+        arrived = arrived.where(F.col("received_at") > ts(swept))
+    ledger = cut_lineage(complete_requests(reduce_ledger(d.ledger), arrived))
+    run_sweep(store.spark, d, store, now, ledger=ledger, job_name=SWEEP_JOB, run=run)
+
+
+def start_periodic_sweep(ticks: DataFrame, shared: SharedDesk, checkpoint: str, every_minutes: int | None = None):
+    """Sweep on every heartbeat: each ``every_minutes`` until stopped, or once for the next tick."""
+    writer = ticks.writeStream.foreachBatch(lambda batch, batch_id: sweep_tick(shared, batch, batch_id))
+    if every_minutes:
+        writer = writer.trigger(processingTime=f"{every_minutes} minutes")
+    return _run(writer, checkpoint, available_now=not every_minutes)

@@ -8,7 +8,7 @@ from desk_builder import at, write_desk
 from deskroute.functions.ledger import reduce_ledger
 from deskroute.operators.assignment import complete_requests
 from deskroute.plans import completion, intake, sweep
-from deskroute.plans.common import desk, store_for
+from deskroute.plans.common import desk, shared_desk, store_for
 from deskroute.sources.store import DeskStore
 
 
@@ -95,7 +95,7 @@ def test_scheduled_sweeps_continue_from_the_previous_run(spark, store_dir, capsy
     sweep.main(["--tables", folder, "--as-of", "2024-01-01T09:06:00"])
     runs = capsys.readouterr().out.split()
     assert runs == ["backlog_sweep-20240101T090500", "backlog_sweep-20240101T090600"]
-    store = store_for(spark, folder, "backlog_sweep", per_application=False)
+    store = shared_desk(spark, folder, per_application=False).store
     latest = _ledger(store.read_latest("ledger"))
     # Cap 2: the first run fills both agents' second slot; the second finds no room.
     assert latest == [(1, 1, 2), (2, 2, 2), (3, 1, 2), (4, 2, 2), (5, None, 1)]

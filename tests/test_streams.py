@@ -14,6 +14,7 @@ from compare import rows_of
 from table_folders import data_root
 from deskroute.plans import intake, streams
 from deskroute.plans.common import desk
+from deskroute.schemas import DESK_TABLES
 from deskroute.sources.store import DeskStore
 from deskroute.streaming import desk_stream, intake_stream
 from deskroute.streaming.sources import feed_stream
@@ -148,7 +149,9 @@ def test_a_feed_in_a_folder_gives_the_same_as_in_one_file(spark, store_dir):
 
     tables_dir = os.path.join(data_root(), "sf0.001")
     parts = tempfile.mkdtemp(prefix="feed-parts-") + "/tables"
-    shutil.copytree(tables_dir, parts, ignore=shutil.ignore_patterns("intake.parquet", "documents*"))
+    os.mkdir(parts)  # a folder of its own: the given one may be read-only
+    for table in set(DESK_TABLES) - {"intake"}:
+        shutil.copyfile(f"{tables_dir}/{table}.parquet", f"{parts}/{table}.parquet")
     spark.read.parquet(f"{tables_dir}/intake.parquet").repartition(3).write.parquet(
         f"{parts}/intake.parquet"
     )
