@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskroute.llm.words import Words, blocks, find_words, mix
+from deskroute.llm.words import Words, blocks, find_words, mix, utf8
 from deskroute.session import cut_lineage
 
 STATES = 8
@@ -36,7 +36,8 @@ LEAST_GAIN = 1e-5
 FREQUENT = 1 << 20
 SMOOTHING = 0.1
 _CLASS_BYTES = 3
-_TRAINING_BYTES = 4 << 20  # classes of the texts that advance together
+_TRAINING_BYTES = 8 << 20  # text whose words advance together
+_TRAINING = "classes binary, bounds binary"
 
 
 @dataclass
@@ -79,30 +80,26 @@ class Markov:
             ahead = self.change.T @ now
         return states, scale
 
-    def forward(self, classes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """State probabilities after each token, and each token's probability given those before.
+    def forward(self, classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Each token's probability given those before.
 
         ``classes`` holds the texts' tokens back to back. All texts advance
         together, longest first, so each step is one small matrix product.
         """
-        places, bounds = _steps(offsets)
-        by_step = np.empty_like(classes)
-        by_step[places] = classes
-        states, scale = self._advance(self.emit.T[:, by_step], bounds)
-        return states.T[places], scale[places]
+        places, by_step, bounds = _in_steps(classes, offsets)
+        _, scale = self._advance(np.take(np.ascontiguousarray(self.emit.T), by_step, axis=1), bounds)
+        return scale[places]
 
-    def expected_counts(self, classes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def expected_counts(self, by_step: np.ndarray, bounds: list[int]) -> np.ndarray:
         """Expected first states, state changes and emissions of some texts, in one array.
 
-        Its last value is the texts' log10 probability by this model.
+        Takes the texts' classes in steps, as :func:`_in_steps` gives them. The last
+        value is the texts' log10 probability by this model.
         """
-        places, bounds = _steps(offsets)
-        by_step = np.empty_like(classes)
-        by_step[places] = classes
         seen = np.take(np.ascontiguousarray(self.emit.T), by_step, axis=1)
         shares, scale = self._advance(seen, bounds)
         change = np.zeros(self.change.shape)
-        behind = np.ones((len(self.first), len(offsets) - 1), self.emit.dtype)
+        behind = np.ones((len(self.first), bounds[1]), self.emit.dtype)
         # The states' shares become posteriors from the last token backwards.
         for step in range(len(bounds) - 2, 0, -1):
             a, b = bounds[step], bounds[step + 1]
@@ -112,7 +109,7 @@ class Markov:
             change += shares[:, before : before + b - a] @ after.T
             shares[:, a:b] *= back
             behind[:, : b - a] = self.change @ after
-        heads = shares[:, : len(offsets) - 1]
+        heads = shares[:, : bounds[1]]
         heads *= behind
         emit = np.column_stack([np.bincount(by_step, s, CLASSES + 1) for s in shares])
         likelihood = np.log10(scale).sum(dtype=np.float64)
@@ -121,10 +118,10 @@ class Markov:
         )
 
 
-def _steps(offsets: np.ndarray) -> tuple[np.ndarray, list[int]]:
-    """Each token's place when all texts' first tokens come first, then all second ones, and so on.
+def _in_steps(classes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """All texts' first tokens, then all second ones, and so on; within a step the longest texts come first.
 
-    Within a step the longest texts come first. Also returns where each step starts and ends.
+    Returns each token's place in that order, the classes in it, and where each step starts and ends.
     """
     lengths = np.diff(offsets)
     order = np.argsort(-lengths, kind="stable")
@@ -134,16 +131,33 @@ def _steps(offsets: np.ndarray) -> tuple[np.ndarray, list[int]]:
     active = np.searchsorted(-lengths[order], -np.arange(longest), "left")
     bounds = np.concatenate(([0], np.cumsum(active)))
     step = np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
-    return bounds[step] + np.repeat(rank, lengths), bounds.tolist()
+    places = bounds[step] + np.repeat(rank, lengths)
+    by_step = np.empty_like(classes)
+    by_step[places] = classes
+    return places, by_step, bounds.tolist()
+
+
+def _word_classes(words: pa.Array) -> np.ndarray:
+    """The class of each word: the checksum of its last bytes, taken once for each ending."""
+    data, offsets = utf8(words)
+    lengths = np.minimum(np.diff(offsets), _CLASS_BYTES)
+    key = lengths.copy()
+    for back in range(1, _CLASS_BYTES + 1):
+        byte = data[np.maximum(offsets[1:] - back, 0)].astype(np.int64) if len(data) else 0
+        key = key * 256 + np.where(lengths >= back, byte, 0)
+    endings, place = np.unique(key, return_inverse=True)
+    sums = [
+        crc32((k & 0xFFFFFF).to_bytes(_CLASS_BYTES, "little")[_CLASS_BYTES - (k >> 24) :]) % CLASSES
+        for k in endings.tolist()
+    ]
+    return np.array(sums, np.int64)[place] if len(sums) else np.empty(0, np.int64)
 
 
 def _classes(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
     """Class numbers with an end after each text, their offsets, word numbers and words."""
     ids, distinct = words.encode()
-    ends = [crc32(w[-_CLASS_BYTES:]) % CLASSES for w in distinct.to_pylist()]
-    classes = np.array(ends, np.int64)[ids] if len(ids) else np.empty(0, np.int64)
     offsets = words.per_text + np.arange(len(words.per_text))
-    return np.insert(classes, words.per_text[1:], END), offsets, ids, distinct
+    return np.insert(_word_classes(distinct)[ids], words.per_text[1:], END), offsets, ids, distinct
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,28 +170,23 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _as_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
+    """One row for each block of texts, in the order in which training steps through it."""
+    for block in blocks(batches, size=_TRAINING_BYTES):
         classes, offsets, _, _ = _classes(find_words(block["text"], lower=True))
-        rows = pa.Array.from_buffers(
-            pa.binary(), block.num_rows,
-            [None, pa.py_buffer((2 * offsets).astype(np.int32)), pa.py_buffer(classes.astype("<u2"))],
-        )
-        yield pa.RecordBatch.from_arrays([rows], ["classes"])
-
-
-def _unpack(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    sizes = pc.binary_length(column).to_numpy() // 2
-    data = np.frombuffer(b"".join(column.to_pylist()), "<u2").astype(np.int64)
-    return data, np.concatenate(([0], np.cumsum(sizes)))
+        _, by_step, bounds = _in_steps(classes, offsets)
+        row = [by_step.astype("<u2").tobytes()], [np.array(bounds, "<i8").tobytes()]
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.binary()) for c in row], ["classes", "bounds"])
 
 
 def _expect(batches: Iterator[pa.RecordBatch], model: Markov) -> Iterator[pa.RecordBatch]:
     """The expected counts of one partition, from probabilities in single precision."""
     model = Markov(*(p.astype(np.float32) for p in (model.first, model.change, model.emit)))
     total = None
-    for block in blocks(batches, "classes", _TRAINING_BYTES):
-        counts = model.expected_counts(*_unpack(block["classes"]))
-        total = counts if total is None else total + counts
+    for batch in batches:
+        for classes, bounds in zip(batch["classes"], batch["bounds"]):
+            by_step = np.frombuffer(classes.as_buffer(), "<u2").astype(np.int64)
+            counts = model.expected_counts(by_step, np.frombuffer(bounds.as_buffer(), "<i8").tolist())
+            total = counts if total is None else total + counts
     if total is not None:
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(len(total))), pa.array(total)], ["place", "value"]
@@ -186,7 +195,7 @@ def _expect(batches: Iterator[pa.RecordBatch], model: Markov) -> Iterator[pa.Rec
 
 def _train(texts: DataFrame) -> Markov:
     """Passes over all texts until one raises a token's log10 probability by less than ``LEAST_GAIN``."""
-    classes = cut_lineage(texts.select("text").mapInArrow(_as_classes, "classes binary"))
+    classes = cut_lineage(texts.select("text").mapInArrow(_as_classes, _TRAINING))
     # Every task sends a whole set of counts, so there are no more tasks than keep the cores busy.
     classes = classes.coalesce(2 * texts.sparkSession.sparkContext.defaultParallelism)
     n_tokens = classes.agg(F.sum(F.octet_length("classes")) / 2).first()[0]
@@ -215,7 +224,7 @@ def _score(batches, model, frequent, class_logs) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         words = find_words(block["text"], lower=True)
         classes, offsets, ids, distinct = _classes(words)
-        _, scale = model.forward(classes, offsets)
+        scale = model.forward(classes, offsets)
         logs = np.log10(scale) - class_logs[classes]
         state_logs = np.add.reduceat(logs, offsets[:-1])
         place = pc.fill_null(pc.index_in(distinct, known), -1).to_numpy()[ids]

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import itertools
+import math
 import os
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from deskroute.llm.archives import lay_out, locate_damage, merkle_tree, warc_rec
 from deskroute.llm.chat import escape, format_conversations, read_back, unescape
 from deskroute.llm.exact_duplicates import exact_duplicates
 from deskroute.llm.fingerprints import added, fingerprints, likeness, removed, signed_lanes
-from deskroute.llm.language_model import LEAST_GAIN, STATES, Markov, score_texts
+from deskroute.llm.language_model import LEAST_GAIN, STATES, Markov, _word_classes, score_texts
 from deskroute.llm.near_duplicates import near_duplicates
 from deskroute.llm.packing import byte_level_encoder, encode_text, hilbert_keys, pack_documents
 from deskroute.llm.passages import remove_repeated_passages
@@ -159,9 +162,9 @@ def test_forward_recursion_sums_over_all_state_paths():
         for a, b in zip(path, path[1:]):
             p *= model.change[a, b]
         total += p * np.prod([model.emit[c, s] for c, s in zip(classes, path)])
-    _, scale = model.forward(classes, np.array([0, 4]))
+    scale = model.forward(classes, np.array([0, 4]))
     assert np.isclose(np.prod(scale), total)
-    counts = model.expected_counts(classes, np.array([0, 4]))
+    counts = model.expected_counts(classes, [0, 1, 2, 3, 4])
     assert np.isclose(counts[-1], np.log10(total))
     assert np.isclose(counts[:2].sum(), 1) and np.isclose(counts[2:6].sum(), 3)
 
@@ -174,6 +177,23 @@ def test_language_model_scores_every_text(docs, empty):
     assert score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_base_score_counts_whole_words(docs):
+    words = [WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + [None] for t in TEXTS]
+    counts = Counter(w for i, own in enumerate(words) if i % 2 == 0 for w in own)
+    total = sum(counts.values())
+    for row in score_texts(docs, F.col("doc_id") % 2 == 0).collect():
+        own = words[row["doc_id"]]
+        logs = [math.log10((counts[w] + 0.1) / (total + 0.1 * (len(counts) + 1))) for w in own]
+        assert math.isclose(row["base_score"], math.fsum(logs), rel_tol=1e-9)
+        assert (row["n_known"], row["train_tokens"]) == (sum(w in counts for w in own), total)
+
+
+def test_classes_are_checksums_of_endings():
+    words = ["a", "ab", "abc", "xabc", "é", "\x00c", "c", "漢字"]
+    found = _word_classes(pa.array(words, pa.large_string()))
+    assert found.tolist() == [zlib.crc32(w.encode()[-3:]) % 4096 for w in words]
+
+
 def test_every_training_pass_covers_all_texts(spark, monkeypatch):
     # Made-up texts: two kinds, one of them 2,500 copies of a single line.
     texts = ["red green blue"] * 2500 + [f"n{i % 7} m{i % 5} k{i % 3}" for i in range(1500)]
