@@ -3,11 +3,11 @@
 Texts are dealt to partitions by length and content hash and arrive sorted by
 them. A partition inserts each text's full bytes into a compressed radix trie
 whose terminal nodes hold the owner (the row with the smallest or largest document
-id seen) and the number of rows. Every (length, hash) pair is a subtree of its own. Since
-arrivals are sorted, all subtrees but the newest are finished; once a partition
-holds more than ``SPILL_BYTES``, they are written out and dropped.
+id seen) and the number of rows; texts that begin alike share that part. Since
+arrivals are sorted, all texts but the newest are finished; once the trie holds more
+than ``SPILL_BYTES``, its subtrees are written out and dropped.
 
-The same tries first run over each block of input rows, so that a text with very
+Such tries first run over each block of input rows, so that a text with very
 many copies travels once a block.
 """
 
@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
-from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,7 +25,19 @@ from deskroute.llm.words import blocks
 
 SPILL_BYTES = 32 << 20
 _ENTRY = "n_bytes int, digest binary, text binary, owner long, owner_row long, n long"
-Owner = tuple[int | None, int]  # a row's document id and its key
+Owner = tuple[int | None, int, bytes]  # a row's document id, its key and its text's digest
+
+
+def shared_length(a: bytes, b: bytes) -> int:
+    """How many bytes two strings share at their start, by halving what is left to compare."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
 
 
 class Node:
@@ -57,7 +68,7 @@ class Trie:
             if text.startswith(child.label, at):
                 node, at = child, at + len(child.label)
                 continue
-            shared = len(commonprefix([child.label, text[at : at + len(child.label)]]))
+            shared = shared_length(child.label, text[at : at + len(child.label)])
             fork = Node(child.label[:shared])
             child.label = child.label[shared:]
             fork.children[child.label[0]] = child
@@ -90,37 +101,32 @@ def _entries(rows: list[tuple]) -> pa.RecordBatch:
 def _own(
     batches: Iterator[pa.RecordBatch], choose: Callable, limit: int, texts: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Insert rows into one subtree for each (length, hash) and spill finished ones.
+    """Insert rows into a trie and write its owners out.
 
-    With ``texts`` the rows are unsorted input: a block is a spill unit and the
+    With ``texts`` the rows are unsorted input: each block has a trie of its own and the
     texts travel on. Without, the owners are final and texts are left out.
     """
-    tries: dict[tuple[int, bytes], Trie] = {}
-
-    def spill(keys: list) -> pa.RecordBatch:
-        rows = []
-        for key in keys:
-            found = list(tries.pop(key).terminals())
-            if len(found) > 1 and not texts:
-                raise ValueError("different texts share a length and a SHA-256 digest")
-            rows += [(*key, text if texts else None, *owner, n) for text, owner, n in found]
-        return _entries(rows)
-
-    held = 0
+
+    def spill(trie: Trie) -> pa.RecordBatch:
+        return _entries([
+            (len(text), digest, text if texts else None, owner, row, n)
+            for text, (owner, row, digest), n in trie.terminals()
+        ])
+
+    trie, held, newest = Trie(choose), 0, None
     for block in blocks(batches):
         columns = (block[c].to_pylist() for c in block.schema.names)
         for size, digest, text, owner, row, n in zip(*columns):
-            key = size, digest
-            if key not in tries:
-                if held > limit and not texts:
-                    yield spill(list(tries))
-                    held = 0
-                tries[key] = Trie(choose)
-            if tries[key].insert(text, (owner, row), n):
+            if held > limit and not texts and newest != (size, digest):
+                yield spill(trie)
+                trie, held = Trie(choose), 0
+            newest = size, digest
+            if trie.insert(text, (owner, row, digest), n):
                 held += size
         if texts:
-            yield spill(list(tries))
-    yield spill(list(tries))
+            yield spill(trie)
+            trie = Trie(choose)
+    yield spill(trie)
 
 
 def exact_duplicates(docs: DataFrame, keep: str = "smallest", key: str | None = None) -> DataFrame:

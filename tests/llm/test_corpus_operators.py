@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from deskroute.llm.archives import lay_out, locate_damage, merkle_tree, warc_record
 from deskroute.llm.chat import escape, format_conversations, read_back, unescape
-from deskroute.llm.exact_duplicates import exact_duplicates
+from deskroute.llm.exact_duplicates import Trie, exact_duplicates
 from deskroute.llm.fingerprints import added, fingerprints, likeness, removed, signed_lanes
 from deskroute.llm.language_model import LEAST_GAIN, STATES, Markov, _word_classes, score_texts
 from deskroute.llm.near_duplicates import near_duplicates
@@ -58,6 +58,16 @@ def test_exact_duplicates_keep_one_of_each_text(docs, empty):
     assert exact_duplicates(empty).count() == 0
 
 
+def test_texts_that_begin_alike_share_branches():
+    trie, texts = Trie(min), [b"", b"ab", b"abc", b"abd", b"abc", b"b", b"abcde" * 1000, b"abcde" * 999]
+    for i, text in enumerate(texts):
+        assert trie.insert(text, (9 - i, 0, b"")) == (text not in texts[:i])
+    assert sorted(trie.root.children) == [ord("a"), ord("b")]
+    assert trie.root.children[ord("a")].label == b"ab" and len(trie.root.children[ord("a")].children) == 2
+    found = {text: (owner[0], n) for text, owner, n in trie.terminals()}
+    assert found == {t: (min(9 - i for i, x in enumerate(texts) if x == t), texts.count(t)) for t in texts}
+
+
 def _shingles(text, n=5):
     words = WORD.findall((text or "").lower())
     return {tuple(words[i : i + n]) for i in range(max(len(words) - n + 1, min(len(words), 1)))}
