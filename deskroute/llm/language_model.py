@@ -160,6 +160,13 @@ def _classes(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array
     return np.insert(_word_classes(distinct)[ids], words.per_text[1:], END), offsets, ids, distinct
 
 
+def _longest_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sort each batch by length, so that few blocks step through very long texts."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        yield batch.take(pa.array(np.argsort(-lengths.astype(np.int64), kind="stable")))
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches):
         ids, distinct = find_words(block["text"], lower=True).encode()
@@ -171,7 +178,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _as_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each block of texts, in the order in which training steps through it."""
-    for block in blocks(batches, size=_TRAINING_BYTES):
+    for block in blocks(_longest_first(batches), size=_TRAINING_BYTES):
         classes, offsets, _, _ = _classes(find_words(block["text"], lower=True))
         _, by_step, bounds = _in_steps(classes, offsets)
         row = [by_step.astype("<u2").tobytes()], [np.array(bounds, "<i8").tobytes()]
@@ -221,7 +228,7 @@ def _score(batches, model, frequent, class_logs) -> Iterator[pa.RecordBatch]:
     """One row of sums for each text, and one for each of its rarer words."""
     known, counts = frequent.value
     known = pa.array(known, pa.large_binary())
-    for block in blocks(batches):
+    for block in blocks(_longest_first(batches)):
         words = find_words(block["text"], lower=True)
         classes, offsets, ids, distinct = _classes(words)
         scale = model.forward(classes, offsets)
