@@ -37,6 +37,7 @@ FREQUENT = 1 << 20
 SMOOTHING = 0.1
 _CLASS_BYTES = 3
 _TRAINING_BYTES = 8 << 20  # text whose words advance together
+_COUNTED_BYTES = 16 << 20  # text whose words are counted together
 _TRAINING = "classes binary, bounds binary"
 
 
@@ -87,7 +88,14 @@ class Markov:
         together, longest first, so each step is one small matrix product.
         """
         places, by_step, bounds = _in_steps(classes, offsets)
-        _, scale = self._advance(np.take(np.ascontiguousarray(self.emit.T), by_step, axis=1), bounds)
+        emit, back = np.ascontiguousarray(self.emit.T), self.change.T.copy()
+        scale, ahead = np.empty(len(by_step)), self.first[:, None]
+        for a, b in zip(bounds, bounds[1:]):
+            now = emit.take(by_step[a:b], axis=1)
+            now *= ahead[:, : b - a]
+            now.sum(axis=0, out=scale[a:b])
+            now /= scale[a:b]
+            ahead = back @ now
         return scale[places]
 
     def expected_counts(self, by_step: np.ndarray, bounds: list[int]) -> np.ndarray:
@@ -168,7 +176,7 @@ def _longest_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
+    for block in blocks(batches, size=_COUNTED_BYTES):
         ids, distinct = find_words(block["text"], lower=True).encode()
         yield pa.RecordBatch.from_arrays(
             [distinct.cast(pa.binary()), pa.array(np.bincount(ids, minlength=len(distinct)))],
@@ -228,7 +236,7 @@ def _score(batches, model, frequent, class_logs) -> Iterator[pa.RecordBatch]:
     """One row of sums for each text, and one for each of its rarer words."""
     known, counts = frequent.value
     known = pa.array(known, pa.large_binary())
-    for block in blocks(_longest_first(batches)):
+    for block in blocks(_longest_first(batches), size=_TRAINING_BYTES):
         words = find_words(block["text"], lower=True)
         classes, offsets, ids, distinct = _classes(words)
         scale = model.forward(classes, offsets)
