@@ -144,6 +144,25 @@ def assign_manually(
     return outcomes, apply_assignments(reduced, applied, as_of)
 
 
+def take_back(reduced: DataFrame, given: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Return assignments ``given`` (request_id, agent_id) at ``as_of`` to pending.
+
+    Only those still active as given then: what was finished or assigned anew since
+    stays as it is.
+    """
+    g = given.select("request_id", F.col("agent_id").alias("_given"))
+    back = F.coalesce(
+        (F.col("state_id") == ASSIGNED) & (F.col("agent_id") == F.col("_given")) & (F.col("assigned_at") == ts(as_of)),
+        F.lit(False),
+    )
+    return reduced.join(g, "request_id", "left").select(
+        "request_id",
+        F.when(~back, F.col("agent_id")).alias("agent_id"),
+        F.when(back, F.lit(PENDING)).otherwise(F.col("state_id")).cast("long").alias("state_id"),
+        F.when(~back, F.col("assigned_at")).alias("assigned_at"),
+    )
+
+
 def ledger_diff(before: DataFrame, after: DataFrame) -> DataFrame:
     """Requests whose state differs between two reduced snapshots."""
     old = before.select("request_id", F.col("state_id").alias("old_state_id"))

@@ -2,11 +2,18 @@
 tables folder until every landed file is processed, then reads the result.
 
 Streams keep their checkpoints beside the published tables of the job, so a
-rerun resumes from the last completed micro-batch instead of starting over.
+rerun resumes from the last completed micro-batch instead of starting over. The
+query functions do so within one Spark application. As scheduled jobs, streams
+also go on where an earlier application stopped::
+
+    python -m deskroute.plans.streams --tables DIR register
+    python -m deskroute.plans.streams --tables DIR loads
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from deskroute.functions.params import SWEEP_EVERY_MINUTES, read_parameters
@@ -45,26 +52,28 @@ def hourly_intake_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_register_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outcome of every submitted request id, registered or rejected, as the feed lands."""
-    d = desk(spark, tables_dir)
     store = store_for(spark, tables_dir, "stream_register_intake")
-    _drain(
-        intake_stream.start_registration(
-            spark, _feed(spark, tables_dir, "intake"), d, store, _checkpoint(store, "register")
-        )
-    )
+    register_landed(spark, tables_dir, store)
+    intake_stream.close_feed(store, desk(spark, tables_dir))
     return intake_stream.registration_outcomes(store)
 
 
+def register_landed(spark: SparkSession, tables_dir: str, store: DeskStore) -> None:
+    """Register what has landed since the last call; the newest instant waits for the next one."""
+    feed, d = _feed(spark, tables_dir, "intake"), desk(spark, tables_dir)
+    _drain(intake_stream.start_registration(spark, feed, d, store, _checkpoint(store, "register")))
+
+
 def stream_agent_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each agent's active load after the completion stream is applied."""
-    d = desk(spark, tables_dir)
-    store = store_for(spark, tables_dir, "stream_agent_load")
-    _drain(
-        desk_stream.start_load_tracking(
-            _feed(spark, tables_dir, "completions"), store, _checkpoint(store, "loads")
-        )
-    )
-    return desk_stream.loads_after_completions(store, d)
+    return loads_so_far(spark, tables_dir, store_for(spark, tables_dir, "stream_agent_load"))
+
+
+def loads_so_far(spark: SparkSession, tables_dir: str, store: DeskStore) -> DataFrame:
+    """Take in the completions that have landed since the last call; returns the loads."""
+    feed = _feed(spark, tables_dir, "completions")
+    _drain(desk_stream.start_load_tracking(feed, store, _checkpoint(store, "loads")))
+    return desk_stream.loads_after_completions(store, desk(spark, tables_dir))
 
 
 def stream_complete_and_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,3 +113,22 @@ def periodic_sweep(spark: SparkSession, tables_dir: str, ticks: int = 3) -> Data
         beat = heartbeat(spark, SNAPSHOT_AS_OF, every)
         _drain(desk_stream.start_periodic_sweep(beat, shared, _checkpoint(shared.store, "heartbeat")))
     return list_runs(shared.store, desk_stream.SWEEP_JOB)
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Take in what has landed since the last run.")
+    parser.add_argument("--tables", required=True, help="folder with the desk tables")
+    parser.add_argument("job", choices=["register", "loads"])
+    args = parser.parse_args(argv)
+    from deskroute.session import build_session
+
+    spark = build_session()
+    store = store_for(spark, args.tables, f"stream-{args.job}", per_application=False)
+    if args.job == "register":
+        register_landed(spark, args.tables, store)
+    else:
+        store.publish("agent_loads", loads_so_far(spark, args.tables, store), f"loads-{len(store.committed_runs('agent_loads')) + 1}")
+
+
+if __name__ == "__main__":
+    main()

@@ -2,7 +2,9 @@
 
 Each micro-batch is judged exactly as the batch landing job judges a feed,
 after removing ids already decided by an earlier micro-batch, so a later
-batch never changes an earlier outcome. Every write of a batch is keyed by
+batch never changes an earlier outcome. Rows received at the last instant seen so
+far wait for the next micro-batch, since it may bring more of that instant, and
+resends of one instant that differ are a conflict. Every write of a batch is keyed by
 the batch id: a batch replayed after a failure finds its writes committed
 and skips them, and the stream's checkpoint makes a restart resume where it
 stopped without losing or repeating rows.
@@ -14,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from deskroute.functions.clock import ts
 from deskroute.functions.joins import keys_present
 from deskroute.operators import intake as ops
 from deskroute.schemas import INTAKE, PRODUCT_REQUESTS, REQUESTS, SUPPORT_REQUESTS
+from deskroute.session import cut_lineage
 from deskroute.sources.store import DeskStore
 from deskroute.sources.tables import Desk
 
@@ -30,6 +34,8 @@ OUTCOMES = T.StructType(
     ]
 )
 
+_CLOSED = "-closed"  # sorts after its micro-batch and before the next one
+
 HOURLY = T.StructType(
     [
         T.StructField("window_start", T.TimestampNTZType()),
@@ -54,12 +60,38 @@ def undecided(store: DeskStore, rows: DataFrame, batch: str) -> DataFrame:
     return rows.join(decided, "request_id", "left_anti")
 
 
+def _held(store: DeskStore, batch: str) -> DataFrame:
+    """The rows that waited when ``batch`` began; a replay finds the same."""
+    earlier = [run for run in store.committed_runs("held_intake") if run < batch]
+    if not earlier:
+        return store.spark.createDataFrame([], INTAKE)
+    return store.read_run("held_intake", max(earlier), INTAKE)
+
+
 def register_batch(store: DeskStore, d: Desk, rows: DataFrame, batch_id: int) -> None:
-    """Judge, quarantine and register one micro-batch of intake rows."""
+    """Judge, quarantine and register the intake rows whose instant has passed; hold the others."""
     rid = batch_run_id(batch_id)
     if rid in store.committed_runs("intake_outcomes"):
         return
-    fresh = undecided(store, rows.select(*INTAKE.names), rid)
+    rows = cut_lineage(rows.select(*INTAKE.names).unionByName(_held(store, rid)))
+    newest = rows.agg(F.max("received_at")).first()[0]
+    waits = F.coalesce(F.col("received_at") == ts(newest), F.lit(False)) if newest else F.lit(False)
+    store.append("held_intake", rows.filter(waits), rid)
+    _register(store, d, rows.filter(~waits), rid)
+
+
+def close_feed(store: DeskStore, d: Desk) -> None:
+    """Register the rows still held, once nothing more of their instant can come."""
+    runs = store.committed_runs("held_intake")
+    if not runs or max(runs).endswith(_CLOSED):
+        return
+    rid = max(runs) + _CLOSED
+    _register(store, d, _held(store, rid), rid)
+    store.append("held_intake", store.spark.createDataFrame([], INTAKE), rid)
+
+
+def _register(store: DeskStore, d: Desk, rows: DataFrame, rid: str) -> None:
+    fresh = undecided(store, rows, rid)
     judged = ops.judged_submissions(
         fresh, d.requests, d.desk_clients, d.product_types, d.support_types, d.products
     ).cache()
@@ -93,7 +125,10 @@ def start_registration(
     checkpoint: str,
     available_now: bool = True,
 ):
-    """Start the registration stream; returns the running query."""
+    """Start the registration stream; returns the running query.
+
+    Call :func:`close_feed` after the last row of a feed that ends.
+    """
     writer = stream.writeStream.foreachBatch(
         lambda rows, batch_id: register_batch(store, d, rows, batch_id)
     ).option("checkpointLocation", checkpoint)

@@ -11,6 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from compare import rows_of
+from desk_builder import at, write_desk
 from table_folders import data_root
 from deskroute.plans import intake, streams
 from deskroute.plans.common import desk
@@ -54,9 +55,34 @@ def test_registration_stream_equals_batch_for_any_split(spark, store_dir):
         )
         query.awaitTermination()
         assert len(store.committed_runs("intake_outcomes")) == pieces
+        intake_stream.close_feed(store, d)
         assert rows_of(intake_stream.registration_outcomes(store)) == batch
 
 
+def test_resends_of_one_instant_conflict_across_micro_batches(spark, store_dir):
+    folder = write_desk(spark, {"desk_clients": [(1, "client")]})
+    d = desk(spark, folder)
+    store = DeskStore(spark, tempfile.mkdtemp(prefix="stream-store-"))
+
+    def land(batch, *rows):
+        feed = [(i, "product", 1, 1, None, None, note, at(0), at(second)) for i, note, second in rows]
+        intake_stream.register_batch(store, d, spark.createDataFrame(feed, DESK_TABLES["intake"]), batch)
+
+    land(0, (1, "a", 5), (2, "a", 9), (3, "a", 9))
+    assert [r[0] for r in intake_stream.registration_outcomes(store).collect()] == [1]
+    for _ in range(2):  # the second time as a replay
+        land(1, (2, "b", 9), (3, "a", 9), (1, "b", 9), (4, "a", 12))
+    land(2)  # an empty micro-batch keeps what waits
+    for _ in range(2):
+        intake_stream.close_feed(store, d)
+    land(3, (4, "b", 13), (5, "a", 13))
+    intake_stream.close_feed(store, d)
+    assert {(r[0], r[2]) for r in intake_stream.registration_outcomes(store).collect()} == {
+        (1, None), (2, "conflicting resend"), (3, None), (4, None), (5, None)
+    }
+    assert store.read_all("requests", d.requests.schema).count() == 4
+
+
 def test_replayed_batch_and_restart_change_nothing(spark, store_dir):
     tables_dir = os.path.join(data_root(), "odd")
     d = desk(spark, tables_dir)
@@ -129,6 +155,7 @@ def test_registration_restart_neither_loses_nor_repeats(spark, store_dir):
     intake_stream.start_registration(
         spark, _stream(spark, landing, "intake"), d, store, checkpoint
     ).awaitTermination()
+    intake_stream.close_feed(store, d)
     outcomes = intake_stream.registration_outcomes(store)
     registered = outcomes.filter("status = 'registered'")
     appended = store.read_all("requests", d.requests.schema)
