@@ -117,9 +117,9 @@ def format_conversations(conversations: DataFrame, tokenizer: str) -> DataFrame:
     ``conversations`` needs ``conv_id``, ``turn``, ``role`` and ``text``; other
     columns are ignored. ``tokenizer`` is the path of a byte-level BPE file.
     Turns are taken in order of turn, then role and text; null turns come first,
-    and null roles and texts are empty. Repeated rows are repeated turns. Rows
-    without a conv_id form one conversation without an id. Returns one row for
-    each conversation: conv_id, formatted, ids, starts and ends (each token's
+    and null roles and texts are empty. Repeated rows are repeated turns. Every row
+    without a conv_id is a conversation of its own, as nothing says which belong
+    together. Returns one row for each conversation: conv_id, formatted, ids, starts and ends (each token's
     characters in formatted) and loss (whether the token is to be learnt).
     """
     turns = F.struct(
@@ -127,8 +127,10 @@ def format_conversations(conversations: DataFrame, tokenizer: str) -> DataFrame:
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    whole = conversations.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(
-        F.sort_array(F.collect_list(turns)).alias("turns")
+    said = conversations.select(F.col("conv_id").cast("long").alias("conv_id"), turns.alias("turn"))
+    alone = F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id())
+    whole = said.withColumn("alone", alone).groupBy("conv_id", "alone").agg(
+        F.sort_array(F.collect_list("turn")).alias("turns")
     )
     return whole.select(
         "conv_id", F.transform("turns", lambda t: F.struct(t.role.alias("role"), t.text.alias("text"))).alias("turns")

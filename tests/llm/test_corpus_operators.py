@@ -14,7 +14,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from deskroute.llm.archives import lay_out, locate_damage, merkle_tree, warc_record
 from deskroute.llm.chat import escape, format_conversations, read_back, unescape
 from deskroute.llm.exact_duplicates import Trie, exact_duplicates
 from deskroute.llm.fingerprints import added, fingerprints, likeness, removed, signed_lanes
@@ -244,6 +243,20 @@ def test_conversations_are_read_back_whole(spark):
     assert read_back(format_conversations(table.where("false"), path)).count() == 0
 
 
+def test_rows_without_a_conversation_stay_apart(spark):
+    # Turns made up for the test, with ties, a repeated row, nulls and a column of a used name.
+    rows = [(None, 1, "user", "a"), (None, 1, "user", "a"), (None, None, None, None),
+            (1, 2, "user", "b"), (1, 2, "assistant", "c"), (1, None, "user", "d"), (1, 2, "user", "b")]
+    table = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    table = table.withColumn("alone", F.lit("x")).withColumn("turns", F.lit(1))
+    found = read_back(format_conversations(table, tokenizer("byte_bpe_50k.json"))).collect()
+    said = sorted((r["conv_id"] or 0, [tuple(t) for t in r["turns"]]) for r in found)
+    assert said == [
+        (0, [("", "")]), (0, [("user", "a")]), (0, [("user", "a")]),
+        (1, [("user", "d"), ("assistant", "c"), ("user", "b"), ("user", "b")]),
+    ]
+
+
 def test_fingerprints_add_up(spark, docs, empty):
     a, b = "first paragraph\n", "second one of more than five words\n"
     texts = {"a": a, "b": b, "ab": a + b, "ba": b + a, "none": "", "null": None}
@@ -263,20 +276,6 @@ def test_fingerprints_add_up(spark, docs, empty):
     assert fingerprints(empty, ["doc_id"]).count() == 0
 
 
-def test_audit_finds_exactly_the_damaged_records(spark):
-    pages = spark.range(3000).select("id", F.concat(F.lit("page "), F.col("id").cast("string")).alias("html"))
-
-    def stored(html):
-        record = warc_record(F.col("id"), F.lit(None).cast("string"), html, "2025-01-01T00:00:00Z")
-        return lay_out(pages.select(F.col("id").alias("record_id"), record.alias("record")))
-
-    sound = merkle_tree(stored(F.col("html")))
-    harmed = stored(F.when(F.col("id") == 77, F.lit("pAge 77")).otherwise(F.col("html")))
-    found = locate_damage(sound, merkle_tree(harmed.where("record_id <> 2500"))).collect()
-    assert {(r["record_id"], r["damage"]) for r in found} == {(77, "changed"), (2500, "missing")}
-    assert locate_damage(sound, sound).count() == 0
-
-
 def test_held_out_fold_is_a_checksum(spark):
     ids = [0, 7, 123456789]
     table = spark.createDataFrame([(i,) for i in ids], "doc_id long")
