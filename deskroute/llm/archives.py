@@ -161,10 +161,12 @@ def locate_damage(original: DataFrame, replica: DataFrame) -> DataFrame:
     """Records in which a replica's trees differ from the original's.
 
     Returns archive, record_id, offset and size (in the replica where the original has
-    no such record), replica_offset and damage: ``changed``, ``missing`` from the
-    replica, ``unexpected`` in it, or ``moved``: whole, but at another offset, as after
-    a lost record. Records of one id in an archive are told apart by their order.
-    Equal trees, and empty ones, give no rows.
+    no such record), replica_offset, records and damage: ``changed``, ``missing`` from
+    the replica, or ``unexpected`` in it, one record a row; or ``moved``. What follows a
+    lost record is whole, but lies at other offsets: all records that moved by the same
+    distance make one row, with the first one's id and offsets, their number and their
+    total size. Records of one id in an archive are told apart by their order. Equal
+    trees, and empty ones, give no rows.
     """
     both = original.withColumn("copy", F.lit(False)).union(replica.withColumn("copy", F.lit(True)))
     differing = None
@@ -173,7 +175,9 @@ def locate_damage(original: DataFrame, replica: DataFrame) -> DataFrame:
         if differing is not None:
             bits = _RANGE_BITS if level == 0 else _FANOUT_BITS
             above = differing.select("archive", F.col("place").alias("range"))
-            nodes = nodes.withColumn("range", F.shiftright("place", bits)).join(above, ["archive", "range"], "left_semi")
+            # Ranges come once, so an inner join keeps each node once; a semi join would be
+            # repeated for either copy, at every level.
+            nodes = nodes.withColumn("range", F.shiftright("place", bits)).join(above, ["archive", "range"])
         if level:
             sides = nodes.groupBy("archive", "place").agg(
                 F.count("*").alias("n"), F.min("digest").alias("low"), F.max("digest").alias("high")
@@ -192,8 +196,15 @@ def locate_damage(original: DataFrame, replica: DataFrame) -> DataFrame:
         .when(F.col("a.digest") != F.col("b.digest"), "changed")
         .when(F.col("a.offset") != F.col("b.offset"), "moved")
     )
-    return pairs.select(
-        "archive", "record_id",
-        F.coalesce("a.offset", "b.offset").alias("offset"), F.coalesce("a.size", "b.size").alias("size"),
-        F.col("b.offset").alias("replica_offset"), damage.alias("damage"),
+    offset = F.coalesce("a.offset", "b.offset")
+    found = pairs.select(
+        "archive", damage.alias("damage"), F.coalesce("a.size", "b.size").alias("size"),
+        F.struct(offset.alias("offset"), "record_id", F.col("b.offset").alias("replica_offset")).alias("first"),
+        F.when(damage == "moved", F.col("b.offset") - F.col("a.offset")).otherwise(offset).alias("together"),
     ).where(F.col("damage").isNotNull())
+    rows = found.groupBy("archive", "damage", "together").agg(
+        F.min("first").alias("first"), F.sum("size").alias("size"), F.count("*").alias("records")
+    )
+    return rows.select(
+        "archive", "first.record_id", "first.offset", "size", "first.replica_offset", "records", "damage"
+    )

@@ -32,7 +32,7 @@ def _damage(spark, archive, data: bytes):
     with open(f"{folder}/{os.path.basename(archive)}", "wb") as out:
         out.write(data)
     found = locate_damage(merkle_trees(spark, os.path.dirname(archive)), merkle_trees(spark, folder))
-    return sorted((r["record_id"], r["damage"]) for r in found.collect() if r["record_id"] is not None)
+    return sorted((r["record_id"] or 0, r["damage"], r["records"]) for r in found.collect())
 
 
 def test_records_come_back_with_their_offsets(archive):
@@ -49,23 +49,23 @@ def test_changed_lost_and_shifted_records_are_located(spark, archive):
     records = {n: data for n, (_, _, data) in enumerate(read_records(archive))}
     assert _damage(spark, archive, gzip.compress(b"".join(records.values()))) == []
     changed = records | {77: records[77].replace(b"page 77", b"pAge 77", 1)}
-    assert _damage(spark, archive, gzip.compress(b"".join(changed.values()))) == [(77, "changed")]
+    assert _damage(spark, archive, gzip.compress(b"".join(changed.values()))) == [(77, "changed", 1)]
     lost = b"".join(data for n, data in records.items() if n != 395)
-    after = [(i, "moved") for i in range(396, 403)]
-    assert _damage(spark, archive, gzip.compress(lost)) == sorted([(7, "moved"), (395, "missing"), *after])
+    after = (396, "moved", len(PAGES) - 396)
+    assert _damage(spark, archive, gzip.compress(lost)) == [(395, "missing", 1), after]
     # A record that lost bytes no longer has its stated length; the next ones are still found.
     shorter = records | {395: records[395].replace(b"page 395", b"395", 1)}
     found = _damage(spark, archive, gzip.compress(b"".join(shorter.values())))
-    assert found == sorted([(7, "moved"), (395, "changed"), *after])
+    assert found == [(395, "changed", 1), after]
 
 
 def test_a_truncated_archive_lacks_its_last_records(spark, archive):
     with open(archive, "rb") as file:
         data = file.read()
-    found = dict(_damage(spark, archive, data[: len(data) // 2]))
-    assert found[402] in ("changed", "missing") and found[7] == "missing"
-    assert "moved" not in found.values()
-    assert len(_damage(spark, archive, b"")) == len(PAGES) - 1
+    found = _damage(spark, archive, data[: len(data) // 2])
+    assert {(7, "missing", 1), (0, "missing", 1)} <= set(found)
+    assert "moved" not in {damage for _, damage, _ in found}
+    assert len(_damage(spark, archive, b"")) == len(PAGES)
 
 
 def test_no_pages_give_no_damage(spark):
