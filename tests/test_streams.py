@@ -14,7 +14,7 @@ from compare import rows_of
 from desk_builder import at, write_desk
 from table_folders import data_root
 from deskroute.plans import intake, streams
-from deskroute.plans.common import desk
+from deskroute.plans.common import desk, store_for
 from deskroute.schemas import DESK_TABLES
 from deskroute.sources.store import DeskStore
 from deskroute.streaming import desk_stream, intake_stream
@@ -171,6 +171,24 @@ def test_registration_restart_neither_loses_nor_repeats(spark, store_dir):
     assert rows_of(outcomes.select("request_id", "status")) == batch
 
 
+def test_scheduled_registration_goes_on_where_it_stopped(spark, store_dir):
+    folder = write_desk(
+        spark,
+        {"desk_clients": [(1, "client")],
+         "intake": [(i, "product", 1, 1, None, None, None, at(0), at(i)) for i in (1, 2, 3)],
+         "completions": [(1, 1, 7, at(9), at(9))]},
+    )
+    store = store_for(spark, folder, "stream-register", per_application=False)
+    for _ in range(2):
+        streams.main(["--tables", folder, "register"])
+        assert {r[0] for r in intake_stream.registration_outcomes(store).collect()} == {1, 2}
+    more = [(4, "product", 1, 1, None, None, None, at(0), at(9))]
+    spark.createDataFrame(more, DESK_TABLES["intake"]).write.mode("append").parquet(f"{folder}/intake.parquet")
+    streams.main(["--tables", folder, "register"])
+    assert {r[0] for r in intake_stream.registration_outcomes(store).collect()} == {1, 2, 3}
+    streams.main(["--tables", folder, "loads"])
+
+
 def test_a_feed_in_a_folder_gives_the_same_as_in_one_file(spark, store_dir):
     import shutil
 
