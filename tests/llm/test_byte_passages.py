@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
+from unittest import mock
 
+import numpy as np
 import pytest
 
+from deskroute.llm import byte_passages
 from deskroute.llm.byte_passages import remove_repeated_bytes
 
 LONG = " ".join(f"w{i % 97}x{i % 31}" for i in range(9000))
@@ -61,3 +65,24 @@ def test_random_texts_over_few_letters(spark):
 def test_windows_shorter_than_an_anchor_are_refused(spark):
     with pytest.raises(ValueError):
         remove_repeated_bytes(spark.createDataFrame([(1, "a")], "doc_id long, text string"), 7)
+
+
+def test_memory_stays_near_the_windows_own_size():
+    """A frequent anchor gathers many windows in one task, here half of them repeated."""
+    draw = np.random.default_rng(5)
+    data = draw.integers(97, 123, 40_000 * 72, np.uint8).reshape(-1, 72)
+    data[::2] = data[draw.integers(0, 40_000, 20_000)]
+    starts = (np.arange(40_000)[:, None] * 72 + np.arange(23)).ravel().astype(np.int32)
+    texts = np.repeat(np.arange(40_000, dtype=np.int32), 23)
+    firsts = {}
+    for i, text in enumerate(map(bytes, data)):
+        firsts.setdefault(text, i)
+    tracemalloc.start()
+    with mock.patch.object(byte_passages, "_SORTED", 1 << 14):
+        earlier = byte_passages.matches_earlier(data.ravel(), starts, texts, np.arange(40_000), 50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    expected = [firsts[bytes(text)] < i for i, text in enumerate(data)]
+    assert earlier.reshape(-1, 23).all(axis=1).tolist() == expected
+    assert earlier.reshape(-1, 23).any(axis=1).tolist() == expected
+    assert peak < 40 * len(starts)
