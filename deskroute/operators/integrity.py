@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from deskroute import schemas
+from deskroute.functions import joins
 from deskroute.functions.text import utf8_bytes
 
 STATES_PARENT = "states"
@@ -55,20 +56,22 @@ def check_primary_keys(load: Loader) -> DataFrame:
 def _parent_keys(load: Loader, parent: str, parent_key: str) -> DataFrame:
     if parent == STATES_PARENT:
         spark = load("ledger").sparkSession
-        return spark.createDataFrame([(s,) for s in STATE_IDS], "parent_key long")
-    return load(parent).select(F.col(parent_key).alias("parent_key")).distinct()
+        return spark.createDataFrame([(s,) for s in STATE_IDS], "value long")
+    return load(parent).select(F.col(parent_key).alias("value"))
 
 
 def orphan_values(load: Loader, child: str, column: str, parent: str, parent_key: str) -> DataFrame:
-    """``(value, orphan_rows)`` of non-null references with no parent row."""
-    counts = (
-        load(child)
-        .filter(F.col(column).isNotNull())
-        .groupBy(F.col(column).alias("value"))
-        .agg(F.count(F.lit(1)).alias("orphan_rows"))
-    )
+    """``(value, orphan_rows)`` of non-null references with no parent row.
+
+    References to a small table are few values, counted before they travel. Those to a
+    large one are dealt out together with its keys.
+    """
+    values = load(child).select(F.col(column).alias("value")).filter(F.col("value").isNotNull())
     parents = _parent_keys(load, parent, parent_key)
-    return counts.join(parents, counts["value"] == parents["parent_key"], "left_anti")
+    if parents.count() >= joins.LARGE_ROWS:
+        values, parents = joins.dealt_by("value", values, parents)
+    counts = values.groupBy("value").agg(F.count(F.lit(1)).alias("orphan_rows"))
+    return counts.join(parents.distinct(), "value", "left_anti")
 
 
 def check_foreign_keys(load: Loader) -> DataFrame:
