@@ -6,6 +6,7 @@ import pytest
 
 from deskroute.functions import joins, ledger
 from deskroute.operators import integrity
+from deskroute.plans import desk_cycle
 
 
 @pytest.fixture
@@ -37,3 +38,12 @@ def test_a_large_ledger_is_reduced_in_many_tasks(spark, every_table_is_large):
     states = ledger.request_states(rows)
     assert {r["request_id"]: r["state_id"] for r in states.collect()} == {i: s for i, (_, s) in expected.items()}
     assert min(reduced.rdd.getNumPartitions(), states.rdd.getNumPartitions()) > 30
+
+
+def test_last_changes_of_large_ledgers_are_found_in_many_tasks(spark, every_table_is_large):
+    start = spark.range(2000).selectExpr("id AS request_id", "CAST(NULL AS long) AS agent_id", "1L AS state_id")
+    swept = start.selectExpr("request_id", "7L AS agent_id", "IF(request_id % 3 = 0, 2L, 1L) AS state_id")
+    changed = desk_cycle.last_changes(start, {"sweep": swept})
+    found = {r["request_id"]: r["last_step"] for r in changed.collect()}
+    assert found == {i: None if i % 3 else "sweep" for i in range(2000)}
+    assert changed.rdd.getNumPartitions() > 30
